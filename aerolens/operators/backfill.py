@@ -24,7 +24,7 @@ def _or_default(raw: Column, value: Column, default: float) -> Column:
     return F.when(raw.isNull() | (raw == 0), F.lit(default)).otherwise(value)
 
 
-def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
+def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Hourly readings from exploded archive air and weather rows.
 
     Weather is the latest landed row per station and hour, left-joined on (series_id, ts). Rows with
@@ -61,10 +61,13 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame) -> DataFra
     )
     latest = (
         values.groupBy("series_id", "ts")
-        .agg(F.max_by(F.struct("aqi", *MEASURES), "seq").alias("r"))
+        .agg(F.max_by(F.struct("aqi", *MEASURES, "seq"), "seq").alias("r"))
         .select("series_id", "ts", "r.*")
     )
-    return latest.select("series_id", "ts", "aqi", *MEASURES, *calendar_columns(F.col("ts")), F.lit("open-meteo").alias("source"))
+    extra = ["seq"] if keep_seq else []
+    return latest.select(
+        "series_id", "ts", "aqi", *MEASURES, *calendar_columns(F.col("ts")), F.lit("open-meteo").alias("source"), *extra
+    )
 
 
 def _dflt_sql(raw: str, value: str, default: float) -> str:

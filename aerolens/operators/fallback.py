@@ -14,7 +14,7 @@ from aerolens.schema import MEASURES
 FALLBACK_COLUMNS = ["series_id", "ts", "aqi"] + MEASURES + ["station_name", "latitude", "longitude", "source"]
 
 
-def source_fallback(station: DataFrame, current: DataFrame) -> DataFrame:
+def source_fallback(station: DataFrame, current: DataFrame, keep_seq: bool = False) -> DataFrame:
     """One reading per station and hour from the station feed, filled or replaced by the secondary source.
 
     Coordinate-only stations (``geo:`` ids) and hours whose feed failed use the secondary reading;
@@ -22,11 +22,15 @@ def source_fallback(station: DataFrame, current: DataFrame) -> DataFrame:
     ``aqicn+open-meteo`` when anything was filled.
     """
     fields = ["ts", "aqi"] + MEASURES + ["station_name", "latitude", "longitude", "source"]
+    if keep_seq:
+        fields = fields + ["seq"]
     f = (
         station.groupBy("series_id", F.date_trunc("hour", "ts").alias("hour"))
         .agg(F.max_by(F.struct(*fields), "seq").alias("f"))
     )
     o_fields = [c for c in fields if c != "station_name"]
+    if keep_seq and "seq" not in current.columns:
+        current = current.withColumn("seq", F.lit(None).cast("long"))
     o = (
         current.groupBy("series_id", F.date_trunc("hour", "ts").alias("hour"))
         .agg(F.max_by(F.struct(*o_fields), "ts").alias("o"))
@@ -48,7 +52,8 @@ def source_fallback(station: DataFrame, current: DataFrame) -> DataFrame:
         return F.when(use_o, F.col(f"o.{c}")).otherwise(F.col(f"f.{c}"))
 
     out = j.where(~(use_o & F.col("o").isNull()))
-    return out.select("series_id", *[pick(c).alias(c) for c in FALLBACK_COLUMNS if c != "series_id"])
+    columns = FALLBACK_COLUMNS + (["seq"] if keep_seq else [])
+    return out.select("series_id", *[pick(c).alias(c) for c in columns if c != "series_id"])
 
 
 def source_fallback_sql(station_sql: str, current_sql: str) -> str:
