@@ -139,9 +139,11 @@ def last_per_hour_unvalidated(readings: DataFrame) -> DataFrame:
 def fill_gaps(hourly: DataFrame, columns: list[str] = MEASURES) -> DataFrame:
     """Fill each measure from the nearest earlier value of the station, else the nearest later one."""
     back = _series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = _series_window().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The next value is a running frame over descending time: an unbounded-following frame would be
+    # re-evaluated for every row.
+    ahead = Window.partitionBy("series_id").orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = [
-        F.coalesce(F.last(c, ignorenulls=True).over(back), F.first(c, ignorenulls=True).over(ahead)).alias(c)
+        F.coalesce(F.last(c, ignorenulls=True).over(back), F.last(c, ignorenulls=True).over(ahead)).alias(c)
         for c in columns
     ]
     return hourly.select("series_id", "seq", "ts", "aqi", *filled)
