@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from aerolens.operators.store_merge import last_write_per_hour, split_valid, with_calendar
 from aerolens.schema import MEASURES, STORE_COLUMNS
 from aerolens.session import work_dir
+from aerolens.sources.fs import exists, remove_own
 
 STORE_SCHEMA = T.StructType(
     [
@@ -43,23 +44,6 @@ STORE_SCHEMA = T.StructType(
 _BASE = ["series_id", "seq", "ts", "aqi"] + MEASURES + ["latitude", "longitude"]
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return fs.exists(hpath)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created in the same run."""
-    fs, hpath = _fs_path(spark, path)
-    fs.delete(hpath, True)
-
-
 class HourlyStore:
     """Date-partitioned Parquet table with one row per station and clock hour."""
 
@@ -70,7 +54,7 @@ class HourlyStore:
 
     def read(self) -> DataFrame:
         """The stored rows (with ``inserted_at``); empty when nothing was written yet."""
-        if not _exists(self.spark, self.path):
+        if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
@@ -107,8 +91,8 @@ class HourlyStore:
                 .partitionBy("date")
                 .parquet(self.path)
             )
-            remove_own_folder(self.spark, merged_path)
-        remove_own_folder(self.spark, staged_path)
+            remove_own(self.spark, merged_path)
+        remove_own(self.spark, staged_path)
         quarantine = rejected.withColumn("batch_id", F.lit(batch_id)).withColumn(
             "rejected_at", F.lit(now).cast("timestamp")
         )
@@ -131,5 +115,5 @@ class HourlyStore:
         staged_df = self.spark.read.schema(STORE_SCHEMA).parquet(staged)
         staged_df.repartition("date").write.mode("overwrite").partitionBy("date").parquet(self.path)
         stored = staged_df.count()
-        remove_own_folder(self.spark, staged)
+        remove_own(self.spark, staged)
         return {"deleted": deleted, "stored": stored}
