@@ -32,11 +32,7 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     (CO converted to mg/m³) and a missing or 0 value takes its default. The row from the latest
     landed air response wins per station and hour.
     """
-    weather = (
-        weather_rows.groupBy("series_id", "ts")
-        .agg(F.max_by(F.struct(*WEATHER_ARRAYS), "seq").alias("w"))
-        .select("series_id", "ts", "w.*")
-    )
+    weather = weather_rows.groupBy("series_id", "ts").agg(*[F.max_by(c, "seq").alias(c) for c in WEATHER_ARRAYS])
     joined = air_rows.join(weather, ["series_id", "ts"], "left").where(
         F.col("us_aqi").isNotNull() | F.col("pm2_5").isNotNull()
     )
@@ -59,10 +55,8 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
         _or_default(F.col("surface_pressure"), round1(F.col("surface_pressure")), d["pressure"]).alias("pressure"),
         _or_default(F.col("wind_speed_10m"), round1(F.col("wind_speed_10m")), d["wind_speed"]).alias("wind_speed"),
     )
-    latest = (
-        values.groupBy("series_id", "ts")
-        .agg(F.max_by(F.struct("aqi", *MEASURES, "seq"), "seq").alias("r"))
-        .select("series_id", "ts", "r.*")
+    latest = values.groupBy("series_id", "ts").agg(
+        *[F.max_by(c, "seq").alias(c) for c in ["aqi", *MEASURES]], F.max("seq").alias("seq")
     )
     extra = ["seq"] if keep_seq else []
     return latest.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.index import advice_level, advice_text, aqi_category
-from aerolens.operators.store_merge import STORE_CTE, clean_readings
+from aerolens.operators.store_merge import STORE_CTE, clean_readings, last_write_per_hour
 from aerolens.schema import CALENDAR_FEATURES, LAG_STEPS, MEASURES, POLLUTANTS, ROLLING_STEPS, STORE_COLUMNS, WEATHER
 
 LAGGED = ["aqi", "pm25", "pm10", "temperature", "humidity"]
@@ -128,12 +128,7 @@ TRAINING_MATRIX_SQL = (
 def last_per_hour_unvalidated(readings: DataFrame) -> DataFrame:
     """Readings with a timestamp, NaN as NULL, last write (largest seq) per station and clock hour."""
     clean = clean_readings(readings).where(F.col("ts").isNotNull())
-    row = F.struct(*[F.col(c) for c in ["seq", "ts", "aqi"] + MEASURES])
-    return (
-        clean.groupBy("series_id", F.date_trunc("hour", "ts").alias("_hour"))
-        .agg(F.max_by(row, "seq").alias("r"))
-        .select("series_id", "r.*")
-    )
+    return last_write_per_hour(clean.select("series_id", "seq", "ts", "aqi", *MEASURES))
 
 
 def fill_gaps(hourly: DataFrame, columns: list[str] = MEASURES) -> DataFrame:
@@ -172,7 +167,7 @@ def forecast_state(store: DataFrame, as_of: dt.datetime, history_days: int = 2,
     """
     lo = F.lit(as_of - dt.timedelta(days=history_days)).cast("timestamp")
     hi = F.lit(as_of).cast("timestamp")
-    current = store.groupBy("series_id").agg(F.max_by(F.struct("ts", "aqi"), "ts").alias("c"))
+    current = store.groupBy("series_id").agg(F.struct(F.max("ts").alias("ts"), F.max_by("aqi", "ts").alias("aqi")).alias("c"))
     w = Window.partitionBy("series_id").orderBy(F.col("ts").desc())
     recent = (
         store.where(F.col("ts").between(lo, hi))

@@ -46,15 +46,15 @@ def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def last_write_per_hour(valid: DataFrame) -> DataFrame:
-    """One row per station and clock hour: the row with the largest ``seq`` (its own ts and values)."""
+    """One row per station and clock hour: the row with the largest ``seq`` (its own ts and values).
+
+    Each column is taken with its own ``max_by(col, seq)``: ``seq`` identifies the row (copies are
+    identical), so all columns come from the same row, and fixed-width buffers keep the aggregate a
+    hash aggregate with map-side partial merging (a single struct buffer would force a sort).
+    """
     payload = [c for c in valid.columns if c != "series_id"]
-    row = F.struct(*[F.col(c) for c in payload])
-    merged = (
-        valid.groupBy("series_id", F.date_trunc("hour", "ts").alias("_hour"))
-        .agg(F.max_by(row, "seq").alias("r"))
-        .select("series_id", "r.*")
-    )
-    return merged
+    aggs = [F.max("seq").alias("seq") if c == "seq" else F.max_by(c, "seq").alias(c) for c in payload]
+    return valid.groupBy("series_id", F.date_trunc("hour", "ts").alias("_hour")).agg(*aggs).drop("_hour")
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
