@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import features as FE
 from aerolens.operators import readings as RD
-from aerolens.plans.common import AS_OF, readings, store
+from aerolens.plans.common import AS_OF, readings, store, store_between
 
 # Default range of the range scan, UTC, both ends inclusive.
 RANGE_START = dt.datetime(2026, 9, 1, 0, 0, 0)
@@ -48,7 +48,7 @@ def current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.range_scan(store(spark, data_dir), RANGE_START, RANGE_END)
+    return FE.range_scan(store_between(spark, data_dir, RANGE_START, RANGE_END), RANGE_START, RANGE_END)
 
 
 def aqi_from_pm25(spark: SparkSession, data_dir: str) -> DataFrame:

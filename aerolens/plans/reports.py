@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import reports as R
-from aerolens.plans.common import AS_OF, readings, store
+from aerolens.plans.common import AS_OF, readings, store, store_between
 
 
 def hourly_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def half_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.history_summary(store(spark, data_dir), AS_OF)
+    return R.history_summary(store_between(spark, data_dir, AS_OF - dt.timedelta(days=90), AS_OF), AS_OF)
 
 
 def exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
