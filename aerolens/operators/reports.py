@@ -592,26 +592,20 @@ def history_summary_sql(as_of: dt.datetime) -> str:
 
 
 def exceedances(store: DataFrame, listed: int = 10) -> DataFrame:
-    """Hours per station in (150, 200], (200, 300] and above 300, and the first hazardous hours."""
-    counts = store.groupBy("series_id").agg(
+    """Hours per station in (150, 200], (200, 300] and above 300, and the first hazardous hours.
+
+    One window pass ranks hazardous hours first by time; the aggregate that follows reuses the
+    window's partitioning, so the store is shuffled once.
+    """
+    hazardous = F.col("aqi") > 300
+    w = Window.partitionBy("series_id").orderBy(hazardous.desc(), F.col("ts"))
+    ranked = store.select("series_id", "ts", "aqi", F.row_number().over(w).alias("rn"))
+    first = F.when((F.col("aqi") > 300) & (F.col("rn") <= listed), F.col("ts"))
+    return ranked.groupBy("series_id").agg(
         F.count_if((F.col("aqi") > 150) & (F.col("aqi") <= 200)).alias("unhealthy"),
         F.count_if((F.col("aqi") > 200) & (F.col("aqi") <= 300)).alias("very_unhealthy"),
         F.count_if(F.col("aqi") > 300).alias("hazardous"),
-    )
-    w = Window.partitionBy("series_id").orderBy("ts")
-    first = (
-        store.where(F.col("aqi") > 300)
-        .select("series_id", "ts", F.row_number().over(w).alias("rn"))
-        .where(F.col("rn") <= listed)
-        .groupBy("series_id")
-        .agg(F.array_sort(F.collect_list("ts")).alias("first_hazardous"))
-    )
-    return counts.join(first, "series_id", "left").select(
-        "series_id",
-        "unhealthy",
-        "very_unhealthy",
-        "hazardous",
-        F.coalesce(F.col("first_hazardous"), F.array().cast("array<timestamp>")).alias("first_hazardous"),
+        F.array_sort(F.collect_list(first)).alias("first_hazardous"),
     )
 
 

@@ -21,6 +21,10 @@ def _readings_source(spark: SparkSession, data_dir: str) -> tuple[str, str | Non
     return data_dir, "readings.parquet"
 
 
+# Files per micro-batch: bounds the rows a batch (and a station's group in it) can hold.
+FILES_PER_BATCH = 64
+
+
 def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous ingest over every landed readings file and return the store it built."""
     use_utc(spark)
@@ -28,7 +32,7 @@ def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _readings_source(spark, data_dir)
     base = work_dir(spark, "hourly-ingest")
     store = HourlyStore(spark, f"{base}/store")
-    query = start_hourly_ingest(readings_stream(spark, folder, schema, glob), store, f"{base}/checkpoint")
+    query = start_hourly_ingest(readings_stream(spark, folder, schema, glob, FILES_PER_BATCH), store, f"{base}/checkpoint")
     query.awaitTermination()
     return store.table()
 
@@ -39,6 +43,6 @@ def alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "readings").schema
     folder, glob = _readings_source(spark, data_dir)
     base = work_dir(spark, "alert-monitor")
-    query = start_alert_monitor(readings_stream(spark, folder, schema, glob), f"{base}/alerts", f"{base}/checkpoint")
+    query = start_alert_monitor(readings_stream(spark, folder, schema, glob, FILES_PER_BATCH), f"{base}/alerts", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/alerts").drop("batch_id")
