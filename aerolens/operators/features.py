@@ -258,6 +258,11 @@ def current_status(store: DataFrame) -> DataFrame:
     )
 
 
+def trailing_scan(store: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
+    """Stored rows of the last ``days`` up to ``as_of`` (both ends inclusive), oldest first."""
+    return range_scan(store, as_of - dt.timedelta(days=days), as_of)
+
+
 def range_scan(store: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored rows with ``start <= ts <= end`` (both inclusive), oldest first.
 
@@ -294,3 +299,7 @@ def _current_status_sql() -> str:
 
 
 CURRENT_STATUS_SQL = _current_status_sql()
+
+
+def trailing_scan_sql(as_of: dt.datetime, days: int) -> str:
+    return range_scan_sql(as_of - dt.timedelta(days=days), as_of)

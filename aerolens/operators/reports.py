@@ -565,6 +565,13 @@ HALF_TREND_SQL = (
 )
 
 
+def clean_history(rows: DataFrame) -> DataFrame:
+    """Dashboard history: time and index cast (unparsable values become NULL), rows without a numeric
+    index dropped, oldest first."""
+    typed = rows.withColumn("ts", F.col("ts").try_cast("timestamp")).withColumn("aqi", F.col("aqi").try_cast("int"))
+    return typed.where(F.col("aqi").isNotNull() & F.col("ts").isNotNull()).orderBy("series_id", "ts")
+
+
 def history_summary(store: DataFrame, as_of: dt.datetime, days: int = 90) -> DataFrame:
     """Rows, first and last time, mean, max, min and sample std of the index over the last ``days``."""
     return (

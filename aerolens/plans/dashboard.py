@@ -77,7 +77,7 @@ def station_dashboard(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
     timeline = FL.forecast_timeline(log).groupBy("series_id").agg(
         F.array_sort(F.collect_list(F.struct("day", "kind", "date", "aqi"))).alias("timeline")
     )
-    history = R.history_summary(store, as_of).select(
+    history = R.history_summary(R.clean_history(store), as_of).select(
         "series_id",
         F.struct("rows", "first_ts", "last_ts", "mean", "max", "min", "std").alias("history_90d"),
     )

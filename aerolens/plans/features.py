@@ -51,6 +51,16 @@ def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.range_scan(store_between(spark, data_dir, RANGE_START, RANGE_END), RANGE_START, RANGE_END)
 
 
+# Trailing window of the trailing scan, in days.
+TRAILING_DAYS = 30
+
+
+def trailing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows of the last 30 days before the reference time."""
+    start = AS_OF - dt.timedelta(days=TRAILING_DAYS)
+    return FE.trailing_scan(store_between(spark, data_dir, start, AS_OF), AS_OF, TRAILING_DAYS)
+
+
 def aqi_from_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return RD.index_from_pm25(readings(spark, data_dir))
 

@@ -11,6 +11,7 @@ from aerolens.operators.backfill import historical_backfill
 from aerolens.operators.fallback import source_fallback
 from aerolens.session import use_utc, work_dir
 from aerolens.sources import payloads as PL
+from aerolens.sources.fs import remove_own
 from aerolens.sources.store import HourlyStore
 from aerolens.sources.tables import read_table
 
@@ -64,6 +65,7 @@ def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str
     failed = sum(int(m.get(k) or 0) for m in (a, w) for k in ("unreadable_bodies", "skipped_positions"))
     counts = {"failed": failed, "rows": staged.count(), "dry_run": dry_run}
     if dry_run:
+        remove_own(spark, staged_path)
         return counts
     store = HourlyStore(spark, store_path)
     located = staged.withColumn("latitude", F.lit(None).cast("double")).withColumn("longitude", F.lit(None).cast("double"))
@@ -76,6 +78,7 @@ def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str
         result = store.upsert(readings.drop("source"))
     else:
         raise ValueError(f"unknown backfill mode {mode!r}")
+    remove_own(spark, staged_path)
     return {**counts, **result}
 
 
