@@ -2,9 +2,9 @@
 
 The cooldown is sequential per (series_id, level): an alerting row is sent when nothing of that
 level was sent before, or when it is more than six hours after the last *sent* one (suppressed rows
-do not restart the timer). The fold runs per (series_id, level) group in ``applyInPandas``; over the
-hourly store a group holds at most one row per hour of history. The streaming monitor runs the same
-fold with the last sent time kept in checkpointed state.
+do not restart the timer). In batch the fold is split into chunks of time (see ``cooldown``) so a
+station's history spreads over tasks; the streaming monitor runs the same fold with the last sent
+time kept in checkpointed state.
 """
 
 from __future__ import annotations
@@ -30,26 +30,26 @@ def cooldown_fold(ts: np.ndarray, last_sent: pd.Timestamp | None, cooldown: pd.T
     return sent, last
 
 
-def _cooldown_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ts", kind="mergesort")
-    sent, _ = cooldown_fold(pdf["ts"].to_numpy(), None)
-    return pd.DataFrame(
-        {"series_id": pdf["series_id"].to_numpy(), "ts": pdf["ts"].to_numpy(), "outcome": np.where(sent, "sent", "suppressed")}
-    )
+def alert_cooldown(store: DataFrame, chunk_days: int = 30) -> DataFrame:
+    """Outcome of every stored hour: 'sent', 'suppressed' (within six hours of the last sent alert of
+    its level) or 'none' (its level does not alert).
 
+    The fold runs chunk by chunk (``chunk_days`` of time per chunk, see ``cooldown``), so a station's
+    history is spread over tasks.
+    """
+    from aerolens.operators.cooldown import chunked_cooldown
 
-def alert_cooldown(store: DataFrame) -> DataFrame:
-    """Outcome of every stored hour: 'sent', 'suppressed' (within six hours of the last sent alert of
-    its level) or 'none' (its level does not alert)."""
     levelled = store.select("series_id", "ts", "aqi", alert_level(F.col("aqi")).alias("level"))
-    alerting = levelled.where(F.col("level").isin(ALERTING_LEVELS))
-    outcomes = alerting.select("series_id", "level", "ts").groupBy("series_id", "level").applyInPandas(
-        lambda pdf: _cooldown_group(pdf), "series_id string, ts timestamp, outcome string"
-    )
-    joined = levelled.join(outcomes, ["series_id", "ts"], "left")
-    return joined.select(
-        "series_id", "ts", "aqi", "level", F.coalesce(F.col("outcome"), F.lit("none")).alias("outcome")
+    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_days * 86_400_000_000)).cast("long")
+    alerting = levelled.where(F.col("level").isin(ALERTING_LEVELS)).select("series_id", "level", "ts", chunk.alias("chunk"))
+    sent = chunked_cooldown(alerting, ["series_id", "level"], "ts", "chunk").select("series_id", "ts", F.lit("sent").alias("outcome"))
+    joined = levelled.join(sent, ["series_id", "ts"], "left")
+    outcome = (
+        F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+        .when(F.col("level").isin(ALERTING_LEVELS), F.lit("suppressed"))
+        .otherwise(F.lit("none"))
     )
+    return joined.select("series_id", "ts", "aqi", "level", outcome.alias("outcome"))
 
 
 def alert_cooldown_sql(store_cte: str) -> str:

@@ -46,3 +46,11 @@ def alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_alert_monitor(readings_stream(spark, folder, schema, glob, FILES_PER_BATCH), f"{base}/alerts", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/alerts").drop("batch_id")
+
+
+def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert log rebuilt in batch from the whole readings history (same result as the monitor)."""
+    from aerolens.streaming.alert_monitor import as_alert_log, sent_alerts_batch
+
+    use_utc(spark)
+    return as_alert_log(sent_alerts_batch(read_table(spark, data_dir, "readings")))

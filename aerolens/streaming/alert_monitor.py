@@ -66,6 +66,20 @@ def sent_alerts(readings: DataFrame) -> DataFrame:
     )
 
 
+def sent_alerts_batch(readings: DataFrame, chunk_rows: int = 5_000_000) -> DataFrame:
+    """The monitor's result over a whole readings history in one batch job.
+
+    Replays count once; rows are folded in landing order (``seq``) per station and level, chunk by
+    chunk of ``chunk_rows`` landing positions, so a busy station is spread over tasks.
+    """
+    from aerolens.operators.cooldown import chunked_cooldown
+
+    rows = alerting_rows(readings.dropDuplicates(["seq"]))
+    rows = rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
+    sent = chunked_cooldown(rows.select("series_id", "level", "seq", "ts", "chunk"), ["series_id", "level"], "seq", "chunk")
+    return sent.join(rows.select("seq", "aqi"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"))
+
+
 def as_alert_log(alerts: DataFrame) -> DataFrame:
     """Alert log rows: level in upper case with spaces, whole-number index and the advisory message."""
     return alerts.select(
