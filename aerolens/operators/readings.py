@@ -17,14 +17,19 @@ NUMERIC_READING_COLUMNS = ["aqi"] + MEASURES + ["latitude", "longitude"]
 _DOUBLES = MEASURES + ["latitude", "longitude"]
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``seq``: replays are exact copies."""
-    return readings.dropDuplicates(["seq"])
+def distinct_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``seq`` with the given columns.
+
+    Replays are exact copies, so a plain ``distinct`` on the needed columns removes them; every
+    column is a grouping key, which keeps it a hash aggregate (``dropDuplicates`` on ``seq`` would keep
+    the other columns in sort-based buffers).
+    """
+    return (readings if columns is None else readings.select(*columns)).distinct()
 
 
 def index_from_pm25(readings: DataFrame) -> DataFrame:
     """The index computed from PM2.5 for every reading with a PM2.5 value."""
-    d = distinct_readings(readings).where(F.col("pm25").isNotNull() & ~F.isnan("pm25"))
+    d = distinct_readings(readings, ["seq", "series_id", "pm25"]).where(F.col("pm25").isNotNull() & ~F.isnan("pm25"))
     return d.select("seq", "series_id", "pm25", aqi_from_pm25(F.col("pm25")).alias("aqi_calc"))
 
 
@@ -60,7 +65,7 @@ AQI_FROM_PM25_SQL = (
 
 def pm25_estimates(readings: DataFrame) -> DataFrame:
     """PM2.5 estimated from the reported index for every reading with an index."""
-    d = distinct_readings(readings).where(F.col("aqi").isNotNull())
+    d = distinct_readings(readings, ["seq", "series_id", "aqi"]).where(F.col("aqi").isNotNull())
     return d.select("seq", "series_id", "aqi", pm25_from_aqi(F.col("aqi")).alias("pm25_est"))
 
 
@@ -79,7 +84,7 @@ def drop_sparse_rows(readings: DataFrame, keep_share: float = 0.3) -> DataFrame:
 
     cols = READING_COLUMNS
     threshold = math.ceil(keep_share * len(cols))
-    d = distinct_readings(readings).select(
+    d = distinct_readings(readings, cols).select(
         *[nan_to_null(F.col(c)).alias(c) if c in _DOUBLES else F.col(c) for c in cols]
     )
     present = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
@@ -107,7 +112,7 @@ def one_hot_source(readings: DataFrame, column: str = "source") -> DataFrame:
     The sorted distinct levels are computed by one aggregate and attached as a scalar subquery, so
     each reading expands locally into one row per retained level, without a join.
     """
-    d = distinct_readings(readings).select("seq", column)
+    d = distinct_readings(readings, ["seq", column])
     levels = d.where(F.col(column).isNotNull()).agg(F.array_sort(F.collect_set(column)).alias("levels"))
     retained = F.slice(levels.scalar(), 2, 1_000_000)
     exploded = d.select("seq", F.col(column).alias("_value"), F.explode(retained).alias("_level"))

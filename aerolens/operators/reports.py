@@ -147,9 +147,10 @@ def _is_missing(name: str) -> Column:
 
 def missing_counts(readings: DataFrame, columns: list[str] = MISSING_COLUMNS) -> DataFrame:
     """Missing values (NULL, or NaN in doubles) per station and column; replayed rows count once."""
-    distinct = readings.dropDuplicates(["seq"])
-    wide = distinct.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(_is_missing(c)).alias(f"{c}__m") for c in columns]
+    # Replays are exact copies: distinct rows of (series_id, seq, missing flags) count each seq once.
+    flags = readings.select("series_id", "seq", *[_is_missing(c).alias(f"{c}__m") for c in columns]).distinct()
+    wide = flags.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f"{c}__m")).alias(f"{c}__m") for c in columns]
     )
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__m").alias("missing")) for c in columns])
     long = wide.select("series_id", "rows", F.inline(pairs)).where(F.col("missing") > 0)

@@ -40,7 +40,7 @@ def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = (
         tagged.where(F.size("missing") > 0)
         .select("series_id", "seq", "ts", "missing")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     return valid, rejected
 

@@ -74,7 +74,7 @@ def sent_alerts_batch(readings: DataFrame, chunk_rows: int = 5_000_000) -> DataF
     """
     from aerolens.operators.cooldown import chunked_cooldown
 
-    rows = alerting_rows(readings.dropDuplicates(["seq"]))
+    rows = alerting_rows(readings.select("series_id", "seq", "ts", "aqi").distinct())
     rows = rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
     sent = chunked_cooldown(rows.select("series_id", "level", "seq", "ts", "chunk"), ["series_id", "level"], "seq", "chunk")
     return sent.join(rows.select("seq", "aqi"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"))
