@@ -19,7 +19,7 @@ from aerolens.sources.tables import read_table
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from the landed payloads: station feed, filled or replaced by current conditions."""
     station = PL.station_readings(read_table(spark, data_dir, "station_feed_raw"), read_table(spark, data_dir, "stations"))
-    current = PL.current_readings(PL.pair_polls(read_table(spark, data_dir, "current_raw"))).drop("index_replaced")
+    current = PL.current_readings(read_table(spark, data_dir, "current_raw")).drop("index_replaced")
     return source_fallback(station, current, keep_seq=True)
 
 
