@@ -30,11 +30,12 @@ def cooldown_fold(ts: np.ndarray, last_sent: pd.Timestamp | None, cooldown: pd.T
     return sent, last
 
 
-def alert_cooldown(store: DataFrame, chunk_days: int = 30) -> DataFrame:
+def alert_cooldown(store: DataFrame, chunk_days: int = 366) -> DataFrame:
     """Outcome of every stored hour: 'sent', 'suppressed' (within six hours of the last sent alert of
     its level) or 'none' (its level does not alert).
 
-    The fold runs chunk by chunk (``chunk_days`` of time per chunk, see ``cooldown``), so a station's
+    The fold runs chunk by chunk (``chunk_days`` of time per chunk, see ``cooldown``): the store holds at
+    most one row per hour, so a chunk of a year is at most 8,784 rows per station and level, and a long
     history is spread over tasks.
     """
     from aerolens.operators.cooldown import chunked_cooldown
