@@ -30,7 +30,8 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     Weather is the latest landed row per station and hour, left-joined on (series_id, ts). Rows with
     neither index nor PM2.5 are dropped; a missing one is derived from the other. Values are rounded
     (CO converted to mg/m³) and a missing or 0 value takes its default. The row from the latest
-    landed air response wins per station and hour.
+    landed air response wins per station and hour. With ``keep_seq`` the winning ``seq`` (and the
+    response coordinates, when the air rows carry them) are kept for writing into the store.
     """
     weather = weather_rows.groupBy("series_id", "ts").agg(*[F.max_by(c, "seq").alias(c) for c in WEATHER_ARRAYS])
     joined = air_rows.join(weather, ["series_id", "ts"], "left").where(
@@ -39,10 +40,12 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     us = F.coalesce(F.col("us_aqi"), aqi_from_pm25(F.col("pm2_5")).cast("double"))
     pm = F.coalesce(F.col("pm2_5"), pm25_from_aqi(F.col("us_aqi")))
     d = BACKFILL_DEFAULTS
+    location = [c for c in ("latitude", "longitude") if c in air_rows.columns and keep_seq]
     values = joined.select(
         "series_id",
         "seq",
         "ts",
+        *location,
         _or_default(us, F.rint(us), d["aqi"]).cast("int").alias("aqi"),
         _or_default(pm, round1(pm), d["pm25"]).alias("pm25"),
         _or_default(F.col("pm10"), round1(F.col("pm10")), d["pm10"]).alias("pm10"),
@@ -56,9 +59,9 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
         _or_default(F.col("wind_speed_10m"), round1(F.col("wind_speed_10m")), d["wind_speed"]).alias("wind_speed"),
     )
     latest = values.groupBy("series_id", "ts").agg(
-        *[F.max_by(c, "seq").alias(c) for c in ["aqi", *MEASURES]], F.max("seq").alias("seq")
+        *[F.max_by(c, "seq").alias(c) for c in ["aqi", *MEASURES, *location]], F.max("seq").alias("seq")
     )
-    extra = ["seq"] if keep_seq else []
+    extra = (["seq"] + location) if keep_seq else []
     return latest.select(
         "series_id", "ts", "aqi", *MEASURES, *calendar_columns(F.col("ts")), F.lit("open-meteo").alias("source"), *extra
     )

@@ -55,7 +55,7 @@ def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str
 
     use_utc(spark)
     air_obs, weather_obs = Observation("air"), Observation("weather")
-    air = PL.air_history(read_table(spark, data_dir, "air_history_raw"), air_obs)
+    air = PL.air_history(read_table(spark, data_dir, "air_history_raw"), air_obs, with_location=True)
     weather = PL.weather_history(read_table(spark, data_dir, "weather_history_raw"), weather_obs)
     rows = historical_backfill(air, weather, keep_seq=True)
     staged_path = work_dir(spark, "backfill-stage")
@@ -68,7 +68,7 @@ def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str
         remove_own(spark, staged_path)
         return counts
     store = HourlyStore(spark, store_path)
-    located = staged.withColumn("latitude", F.lit(None).cast("double")).withColumn("longitude", F.lit(None).cast("double"))
+    located = staged
     if mode == "replace":
         result = store.replace(located.drop("source"))
     elif mode == "merge":
