@@ -92,3 +92,13 @@ STORE_CTE = (
 )
 
 HOURLY_STORE_SQL = "WITH " + STORE_CTE + " SELECT " + ", ".join(STORE_COLUMNS) + " FROM store"
+
+
+# DuckDB check SQL: readings rejected by the merge, one row per seq, with the missing fields in order.
+STORE_REJECTS_SQL = (
+    "WITH r AS (SELECT DISTINCT seq, series_id, timezone('UTC', ts) AS ts, aqi, "
+    + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES)
+    + " FROM readings), m AS (SELECT series_id, seq, ts, list_filter([CASE WHEN ts IS NULL THEN 'ts' END, "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED)
+    + "], lambda x: x IS NOT NULL) AS missing FROM r) SELECT series_id, seq, ts, missing FROM m WHERE len(missing) > 0"
+)

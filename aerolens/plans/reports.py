@@ -96,3 +96,10 @@ def exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.labelled_categories(store(spark, data_dir))
+
+
+def store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the hourly merge rejects, one row per seq, with the names of their missing fields."""
+    from aerolens.operators.store_merge import split_valid
+
+    return split_valid(readings(spark, data_dir))[1]
