@@ -1,6 +1,6 @@
 """Hourly store merge: validate ingested readings and keep the last write per station and clock hour.
 
-The merge is a hash aggregate on ``(series_id, clock hour)`` with ``max_by(row, seq)``: partial
+The merge is a hash aggregate on ``(series_id, clock hour)`` with ``max_by(column, seq)``: partial
 aggregation runs before the shuffle, so a station that sends dozens of polls per hour (or replays a
 batch) only ships one candidate per hour and map task. Every downstream report works on this table,
 whose size per station is bounded by the hours it covers, not by how often the station polls.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from aerolens.sources.fs import remove_own
 from aerolens.sources.tables import read_table
 
 
+# Sections written at the same time by the weekly report.
+REPORT_WRITERS = 4
+
+
 def report_sections(store: DataFrame, raw: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Every section of the weekly report, each a per-station table."""
     daily = R.daily_stats(store)
@@ -49,11 +54,18 @@ def run_weekly_report(spark: SparkSession, data_dir: str, out_dir: str, as_of: d
     staged = work_dir(spark, "weekly-store")
     hourly_store_merge(readings(spark, data_dir)).write.mode("overwrite").parquet(staged)
     store = spark.read.parquet(staged)
-    index = []
-    for name, df in report_sections(store, readings(spark, data_dir), as_of).items():
+    sections = report_sections(store, readings(spark, data_dir), as_of)
+
+    def write(item):
+        name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    # The sections are independent jobs over the staged store; submitting them from a few threads
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        index = list(pool.map(write, sections.items()))
     remove_own(spark, staged)
     return spark.createDataFrame(index, "section string, rows bigint, path string")
 

@@ -2,7 +2,7 @@
 
 An upsert rewrites only the date partitions that received rows: it reads those partitions (static
 partition pruning on the list of touched dates, which is bounded by the days a batch spans), merges
-them with the batch by ``max_by(row, seq)`` per station and clock hour, stages the result in a fresh
+them with the batch by ``max_by(column, seq)`` per station and clock hour, stages the result in a fresh
 folder and then replaces the touched partitions with dynamic partition overwrite. Ordering by
 ``seq`` makes a replayed batch harmless, so an upsert can be retried after a failure. It assumes a
 single writer.
