@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.session import use_utc
+from aerolens.session import ship_package, use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,6 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; timestamps are UTC instants and the session is pinned to UTC."""
+    """Read one table; timestamps are UTC instants and the session is pinned to UTC.
+
+    The package is shipped to the executors on first use, for the jobs that run Python there.
+    """
     use_utc(spark)
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
