@@ -1,0 +1,128 @@
+"""Find leaked credentials, with a random forest that removes false alarms.
+
+A scanner raises every long token with a digit in it. A forest trained on labelled findings then judges
+each by its length, its changes between kinds of characters, the common words in it, whether it is part of a
+path, and the words beside it. The trees are written out as SQL conditions, so scanning and redacting run
+inside one projection, without joins or Python.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerolens.llm.matches import find_matches
+
+TOKEN = "A-Za-z0-9+/_=-"
+CANDIDATE = rf"(?<![{TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])[{TOKEN}]{{16,}}+"
+CREDENTIAL_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
+PLACEHOLDERS = "example|sample|dummy|changeme|your|placeholder|xxxx|1234567890|abcdef"
+# Words and fragments usual in names, addresses and identifiers, rare in random strings.
+COMMON_WORDS = (
+    "about access account address admin after archive article author backup before blog book build cache card category center "
+    "change city class client code color comment config content country data date default detail document download edit email "
+    "error event example export feature file first form game group guide health help history home house image import index "
+    "info item journal label language last level library line link list local login mail main manager map media member menu "
+    "message mobile model module money month music name network news number object office online order page paper parent part "
+    "password path people person photo picture place play point post price print private process product profile program "
+    "project public question radio record release remote report request research result review sample school science search "
+    "section secure server service session setting share shop show size small social sound source sport start state station "
+    "status stock store story street string student study style submit summary support system table target team test text "
+    "theme time title tool topic total track travel type update upload user value version video view water week window word "
+    "work world year"
+).split()
+MAX_FINDINGS = 50_000  # labelled findings the forest is trained on, at most
+TREES, DEPTH, SEED = 20, 5, 7
+MASK = "<secret>"
+
+# Confirmed by hand-written rules: a quoted value given to a credential's name, or a well-known key format.
+CONFIRMED = rf"""(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[A-Za-z_-]*["\']?\\s*[:=]\\s*["\']?$' AND NOT x.value RLIKE '(?i){PLACEHOLDERS}')
+ OR x.value RLIKE '^(AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|xox[abprs]-[0-9A-Za-z-]+|sk_live_[0-9A-Za-z]+)$'"""
+
+# What the trees see of a finding x; all numbers.
+FEATURES = {
+    "characters": "length(x.value)",
+    "kind_changes": "length(regexp_replace(x.value, '[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+', '.')) / length(x.value)",
+    "digit_share": "length(regexp_replace(x.value, '[^0-9]', '')) / length(x.value)",
+    "upper_share": "length(regexp_replace(x.value, '[^A-Z]', '')) / length(x.value)",
+    "word_share": f"1 - length(regexp_replace(lower(x.value), '{'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))}', '')) / length(x.value)",
+    "in_path": "int(x.value LIKE '%/%' OR x.before RLIKE '[./:?&#]$' OR x.after RLIKE '^[./:?&#]')",
+    "quoted": """int(x.before RLIKE '["\\'`]$' AND x.after RLIKE '^["\\'`]')""",
+    "assigned": """int(x.before RLIKE '[:=]\\\\s*["\\']?$')""",
+    "credential_word": f"int(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[^a-zA-Z]*$')",
+    "credential_near": f"int(x.before RLIKE '(?i){CREDENTIAL_WORDS}' OR x.after RLIKE '(?i){CREDENTIAL_WORDS}')",
+    "placeholder": f"int(x.value RLIKE '(?i){PLACEHOLDERS}' OR x.before RLIKE '(?i){PLACEHOLDERS}')",
+}
+
+
+def findings(text: Column) -> Column:
+    """Everything the scanner raises, as an array of places, values and contexts."""
+    return find_matches(text, CANDIDATE)
+
+
+def labelled_findings(docs: DataFrame) -> DataFrame:
+    """Findings of documents, each with its features and ``secret`` 1.0 if the rules confirm it, else 0.0."""
+    found = docs.where(F.col("text").rlike(CANDIDATE)).select(F.explode(findings(F.col("text"))).alias("x"))
+    return found.select("x", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], F.expr(f"double({CONFIRMED})").alias("secret"))
+
+
+def _tree_sql(lines: list[str]) -> str:
+    """One printed tree as a nested condition over ``f``, the array of features."""
+    line = lines.pop(0)
+    if m := re.match(r"Predict: (.+)", line):
+        return m[1]
+    feature, bound = re.match(r"If \(feature (\d+) <= (.+)\)", line).groups()
+    low = _tree_sql(lines)
+    lines.pop(0)
+    return f"IF(f[{feature}] <= {float(bound)!r}D, {low}, {_tree_sql(lines)})"
+
+
+def train_forest(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> str:
+    """Fit the forest; returns the share of trees that vote for a secret, as SQL over ``x``.
+
+    Uses at most ``max_findings``, chosen by a hash of value and context. If all labels agree there is
+    nothing to learn, and the confirming rules stand alone.
+    """
+    sample = labelled.orderBy(F.xxhash64("x"), "x").limit(max_findings).select(*FEATURES, "secret")
+    if sample.select("secret").distinct().count() < 2:
+        return f"double({CONFIRMED})"
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
+    model = RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(rows)
+    trees = re.split(r"Tree \d+ \(weight .*\):", model.toDebugString)[1:]
+    votes = " + ".join(_tree_sql([x.strip() for x in t.strip().splitlines()]) for t in trees)
+    features = ", ".join(f"double({sql})" for sql in FEATURES.values())
+    return f"element_at(transform(array(array({features})), f -> double({votes}) / {len(trees)}), 1)"
+
+
+def scan_secrets(docs: DataFrame, forest: str) -> DataFrame:
+    """One row per finding: ``doc_id, start, end, value_sha256, votes, secret``, places in code points.
+
+    Null and empty texts have no findings; repeated rows are reported each. The value itself is not
+    passed on, only its hash.
+    """
+    found = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.explode(findings(F.col("text"))).alias("x"))
+    judged = found.select("doc_id", "x", F.expr(forest).alias("votes"))
+    return judged.select("doc_id", "x.start", "x.end", F.sha2("x.value", 256).alias("value_sha256"), "votes", (F.col("votes") > 0.5).alias("secret"))
+
+
+def mask_secrets(docs: DataFrame, forest: str) -> DataFrame:
+    """The documents in their own columns, every secret's value replaced by ``MASK``.
+
+    ``n_chars``, where there is such a column, follows the text. No document is dropped.
+    """
+    secret = F.expr(f"filter(found, x -> ({forest}) > 0.5)")
+    clean = F.aggregate(secret, F.col("row.text"), lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
+    found = F.when(F.col("text").rlike(CANDIDATE), findings(F.col("text")))
+    marked = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(clean)
+    masked = marked.select("row", text.alias("clean"))
+    columns = {c: F.col(f"row.`{c}`") for c in docs.columns}
+    columns["text"] = F.col("clean")
+    if "n_chars" in columns:
+        kind = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(F.col("clean") == F.col("row.text"), columns["n_chars"]).otherwise(F.length("clean").cast(kind))
+    return masked.select(*[value.alias(c) for c, value in columns.items()])
