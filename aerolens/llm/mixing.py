@@ -20,7 +20,7 @@ from aerolens.session import ship_package
 
 WEIGHTS = (1, 2, 3)  # of the sources in code point order, repeating
 MAX_REPEATS = 3
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 KEPT_BACK = 256  # documents per source that the landing may use to make up for a very long one
 EDGE = 1e-9
 

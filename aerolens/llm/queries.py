@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolens.llm import mixing, packing, quality_rules, secrets, simhash
+from aerolens.llm import lattice, mixing, packing, pii, quality_rules, quality_svm, secret_scan, simhash, vectors, warc
+from aerolens.session import work_dir
 from aerolens.sources.tables import read_table
 
+TEST_FOLDS = 5  # one of so many folds of document ids is held out of training
+HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2  # the fold held out of the language model
+
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in training sequences of 2048 tokens."""
@@ -27,9 +32,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every suspicious token of every document, and whether it is a secret."""
     docs = read_table(spark, data_dir, "documents")
-    return secrets.scan_secrets(docs, secrets.train_forest(secrets.labelled_findings(docs)))
+    return secret_scan.scan_secrets(docs, secret_scan.train_forest(secret_scan.labelled_findings(docs)))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document; every fifth fold of ids is held out of training."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % TEST_FOLDS
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_svm.train(docs, read_table(spark, data_dir, "labels").where(fold != 0))
+    return quality_svm.score_documents(docs, model).select("doc_id", (fold == 0).alias("held_out"), "score", "predicted")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archive back and list its records."""
+    path = work_dir(spark, "warc")
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the others; every seventh fold of ids is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS
+    docs = read_table(spark, data_dir, "documents")
+    scored = lattice.score_texts(docs, docs.where(fold != HELD_OUT_FOLD))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (fold == HELD_OUT_FOLD).alias("held_out"), *columns)
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and groups among all embeddings."""
+    return vectors.vector_links(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.find_personal_data(read_table(spark, data_dir, "documents"))

@@ -11,15 +11,14 @@ pair meets there. Each table keeps about half of the bits, so strangers hardly e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.common import map_batches, row_key, saved
+from aerolens.llm.buckets import bucket_edges
+from aerolens.llm.common import row_key, saved
 from aerolens.llm.components import connected_components
 from aerolens.session import ship_package
 
@@ -65,52 +64,12 @@ def covering_masks(radius: int = RADIUS) -> list[int]:
     return masks
 
 
-def link_within(values: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Groups of fingerprints chained by steps of at most ``radius`` bits: (a member, the others it leads to).
-
-    Every value found leaves the rest at once, so a dense group costs a few passes, not all its pairs.
-    """
-    rest = np.unique(values)
-    while rest.size > 1:
-        root, rest = rest[0], rest[1:]
-        todo = [root]
-        while todo and rest.size:
-            near = np.bitwise_count(rest ^ todo.pop()) <= radius
-            if near.any():
-                found, rest = rest[near], rest[~near]
-                todo.extend(found)
-                yield root, found
-
-
-def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Edges inside each bucket; rows arrive sorted by bucket, and a bucket may span batches."""
-    keys, prints = np.empty(0, np.int64), np.empty(0, np.uint64)
-
-    def edges(keys: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if keys.size else keys
-        ends = np.r_[starts[1:], keys.size]
-        for i in np.flatnonzero(ends - starts > 1):
-            for root, found in link_within(prints[starts[i] : ends[i]], radius):
-                b = found.view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(b.size, np.uint64(root)).view(np.int64)), pa.array(b)], ["a", "b"])
-
-    for batch in batches:
-        if batch.num_rows:
-            keys = np.r_[keys, batch.column(0).to_numpy(zero_copy_only=False)]
-            prints = np.r_[prints, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)]
-            cut = np.searchsorted(keys, keys[-1])
-            yield from edges(keys[:cut], prints[:cut])
-            keys, prints = keys[cut:], prints[cut:]
-    yield from edges(keys, prints)
-
-
 def fingerprint_groups(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Group distinct fingerprints (column ``fingerprint``): returns ``node`` and ``root`` for the linked ones."""
     value = F.col("fingerprint")
     keys = [F.xxhash64(F.lit(t), value.bitwiseAND(F.lit(m))) for t, m in enumerate(covering_masks(radius))]
-    buckets = prints.select(F.explode(F.array(*keys)).alias("bucket"), value)
-    sorted_buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
-    return connected_components(map_batches(sorted_buckets, lambda it: _link_buckets(it, radius), "a long, b long"))
+    rows = prints.select(F.explode(F.array(*keys)).alias("bucket"), value.alias("id"), value.alias("code"))
+    return connected_components(bucket_edges(rows, radius))
 
 
 def simhash_duplicates(

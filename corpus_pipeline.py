@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolens.llm import mixing, packing, quality_rules, secrets, simhash
+from aerolens.llm import mixing, packing, quality_rules, secret_scan, simhash
 from aerolens.llm.common import saved
 from aerolens.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask leaked credentials in the texts."""
-    return secrets.mask_secrets(docs, secrets.train_forest(secrets.labelled_findings(docs)))
+    return secret_scan.mask_secrets(docs, secret_scan.train_forest(secret_scan.labelled_findings(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
