@@ -102,5 +102,5 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     added = others.join(best, "value").groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     every = F.when(F.col("added").isNull(), base).otherwise(F.array_sort(F.concat(base, F.col("added"))))
-    counts = [F.expr(f"long(size(filter(base, s -> s.kind = {k})))").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = {k})))").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return rows.join(added, "row", "left").select("doc_id", *counts, F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), _listed(every).alias("spans"))
