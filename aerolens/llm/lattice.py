@@ -139,8 +139,10 @@ def score_texts(docs: DataFrame, training: DataFrame, pieces: str | None = None)
     word_score = F.when(F.col("spelled") > -700, word_score).otherwise(
         F.when(seen_share > 0, F.log10(F.lit(1 - end) * seen_share)).otherwise((F.col("spelled") + math.log(new) + math.log(1 - end)) / math.log(10))
     )
-    top = counted.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS)
-    frequent = {bytes(r["word"]): (r["c"], r["s"]) for r in top.withColumn("spelled", spell(F.col("word"))).select("word", "c", word_score.alias("s")).collect()}
+    # Every distinct word is spelled once, here; later only words outside this table.
+    known_words = saved(counted.withColumn("spelled", spell(F.col("word"))), "spelled")
+    top = known_words.select("word", "c", word_score.alias("s")).orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS)
+    frequent = {bytes(r["word"]): (r["c"], r["s"]) for r in top.collect()}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over a text's frequent words, and a list of the others."""
@@ -168,7 +170,8 @@ def score_texts(docs: DataFrame, training: DataFrame, pieces: str | None = None)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shape = f"doc_id {id_type}, words long, known long, base double, score double, rare array<struct<word: binary, k: int>>"
     read = saved(map_batches(docs.select("doc_id", "text"), look_up, shape).withColumn("row", F.monotonically_increasing_id()), "scored")
-    pairs = read.select("row", F.inline("rare")).join(counted, "word", "left").withColumn("spelled", spell(F.col("word")))
+    pairs = read.select("row", F.inline("rare")).join(known_words.withColumnRenamed("spelled", "known_as"), "word", "left")
+    pairs = pairs.withColumn("spelled", F.coalesce("known_as", spell(F.when(F.col("c").isNull(), F.col("word")))))
     c = F.coalesce("c", F.lit(0))
     rest = pairs.select("row", "k", c.alias("n"), word_score.alias("s")).groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("k2"), F.sum(F.col("k") * F.log10(F.col("n") + 1)).alias("b2"), F.sum(F.col("k") * F.col("s")).alias("s2")
