@@ -129,7 +129,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     of good ones (a half without any).
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("good"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    # Labels grow with the corpus, so the join is a merge at every size.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known.hint("merge"), "doc_id")
     counted = map_batches(texts.select("text", "good"), _count, "bucket long, bad long, good long").groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     table = counted.toPandas()  # at most BUCKETS rows
     counts = np.zeros((2, BUCKETS))
