@@ -3,8 +3,8 @@
 The cooldown is sequential per (series_id, level): an alerting row is sent when nothing of that
 level was sent before, or when it is more than six hours after the last *sent* one (suppressed rows
 do not restart the timer). In batch the fold is split into chunks of time (see ``cooldown``) so a
-station's history spreads over tasks; the streaming monitor runs the same fold with the last sent
-time kept in checkpointed state.
+station's history spreads over tasks; the streaming monitor runs the same fold from the last sent
+time in its alert log.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ COOLDOWN = pd.Timedelta(hours=6)
 
 def cooldown_fold(ts: np.ndarray, last_sent: pd.Timestamp | None, cooldown: pd.Timedelta = COOLDOWN):
     """Sent flags for alerting times taken in order, and the last sent time afterwards."""
-    sent = np.zeros(len(ts), dtype=bool)
-    last = None if last_sent is None or pd.isna(last_sent) else pd.Timestamp(last_sent)
-    for i, t in enumerate(pd.to_datetime(ts)):
-        if last is None or t > last + cooldown:
+    times = np.asarray(pd.to_datetime(ts), "datetime64[us]").astype(np.int64)
+    wait = cooldown // pd.Timedelta(microseconds=1)
+    last = None if last_sent is None or pd.isna(last_sent) else pd.Timestamp(last_sent).value // 1000
+    sent = np.zeros(len(times), dtype=bool)
+    for i, t in enumerate(times.tolist()):
+        if last is None or t > last + wait:
             sent[i] = True
             last = t
-    return sent, last
+    return sent, None if last is None else pd.Timestamp(last, unit="us")
 
 
 def alert_cooldown(store: DataFrame, chunk_days: int = 366) -> DataFrame:

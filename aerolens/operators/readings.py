@@ -114,8 +114,9 @@ def one_hot_source(readings: DataFrame, column: str = "source") -> DataFrame:
     """
     d = distinct_readings(readings, ["seq", column])
     levels = d.where(F.col(column).isNotNull()).agg(F.array_sort(F.collect_set(column)).alias("levels"))
-    retained = F.slice(levels.scalar(), 2, 1_000_000)
-    exploded = d.select("seq", F.col(column).alias("_value"), F.explode(retained).alias("_level"))
+    first = d.agg(F.min(column).alias("first"))
+    every = d.select("seq", F.col(column).alias("_value"), F.explode(levels.scalar()).alias("_level"))
+    exploded = every.where(F.col("_level") != first.scalar())
     return exploded.select(
         "seq",
         F.concat(F.lit(f"{column}_"), F.col("_level")).alias("column"),

@@ -227,9 +227,9 @@ def histogram(store: DataFrame, bins: int = 30) -> DataFrame:
         F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0.cast("double")).alias("lo"),
         F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0.cast("double")).alias("hi"),
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    binned = ranged.withColumn(
-        "bin", F.least(F.floor((F.col("aqi") - F.col("lo")) / F.col("width")).cast("int") + 1, F.lit(bins))
-    )
+    # Whole numbers (and halves) times the bins divide exactly on an edge; dividing by the rounded width doesn't.
+    place = F.floor(F.lit(bins) * (F.col("aqi") - F.col("lo")) / (F.col("hi") - F.col("lo"))).cast("int")
+    binned = ranged.withColumn("bin", F.least(place + 1, F.lit(bins)))
     counts = binned.groupBy("series_id", "lo", "width", "bin").agg(F.count(F.lit(1)).alias("hours"))
     per_series = counts.groupBy("series_id", "lo", "width").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "hours"))).alias("h")
@@ -247,8 +247,8 @@ def histogram(store: DataFrame, bins: int = 30) -> DataFrame:
 HISTOGRAM_SQL = (
     "WITH " + STORE_CTE + ", s AS (SELECT series_id, CASE WHEN min(aqi) = max(aqi) THEN min(aqi) - 0.5 ELSE CAST(min(aqi) AS DOUBLE) END AS lo, "
     "CASE WHEN min(aqi) = max(aqi) THEN max(aqi) + 0.5 ELSE CAST(max(aqi) AS DOUBLE) END AS hi FROM store GROUP BY series_id), "
-    "s2 AS (SELECT series_id, lo, (hi - lo) / 30 AS width FROM s), "
-    "b AS (SELECT st.series_id, least(CAST(floor((st.aqi - s2.lo) / s2.width) AS INTEGER) + 1, 30) AS bin "
+    "s2 AS (SELECT series_id, lo, hi, (hi - lo) / 30 AS width FROM s), "
+    "b AS (SELECT st.series_id, least(CAST(floor(30 * (st.aqi - s2.lo) / (s2.hi - s2.lo)) AS INTEGER) + 1, 30) AS bin "
     "FROM store st JOIN s2 USING (series_id)), c AS (SELECT series_id, bin, count(*) AS hours FROM b GROUP BY ALL), "
     "g AS (SELECT series_id, lo, width, CAST(i AS INTEGER) AS bin FROM s2, range(1, 31) t(i)) "
     "SELECT g.series_id, g.bin, g.lo + (g.bin - 1) * g.width AS lower, g.lo + g.bin * g.width AS upper, "

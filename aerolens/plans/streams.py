@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.schema import STORE_COLUMNS
 from aerolens.session import use_utc, work_dir
+from aerolens.sources.fs import is_folder
 from aerolens.sources.store import HourlyStore
-from aerolens.sources.tables import read_table
-from aerolens.streaming.alert_monitor import start_alert_monitor
+from aerolens.sources.tables import read_table, table_path
+from aerolens.streaming.alert_monitor import read_alert_log, start_alert_monitor
 from aerolens.streaming.hourly_ingest import readings_stream, start_hourly_ingest
 
 
 def _readings_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
-    path = os.path.join(data_dir, "readings.parquet")
-    if os.path.isdir(path):
+    """Folder and file name pattern of the stream: the table's own folder, or the single file beside others."""
+    path = table_path(data_dir, "readings")
+    if is_folder(spark, path):
         return path, None
     return data_dir, "readings.parquet"
 
 
-# Files per micro-batch: bounds the rows a batch (and a station's group in it) can hold.
+# Files per micro-batch: bounds the rows a batch can hold, not what comes out.
 FILES_PER_BATCH = 64
 
 
@@ -45,7 +45,7 @@ def alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "alert-monitor")
     query = start_alert_monitor(readings_stream(spark, folder, schema, glob, FILES_PER_BATCH), f"{base}/alerts", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/alerts").drop("batch_id")
+    return read_alert_log(spark, f"{base}/alerts")
 
 
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,25 @@
 """Alert monitor on a stream of readings.
 
-Alerting readings are grouped by (series_id, level) and folded in landing order (``seq``) by
-``applyInPandasWithState``; the state holds the last sent time and the largest ``seq`` seen, so a
-replayed reading (same ``seq``) is ignored and a restart from the checkpoint neither loses nor repeats
-alerts. Sent alerts are appended to the alert log by ``foreachBatch``, one partition per batch id, so a
-replayed batch overwrites its own output instead of duplicating it. Batches are expected in landing
-order, as files land.
+Files may land in any order, and a reading that landed earlier (smaller ``seq``) may arrive in a later
+batch. So each micro-batch first stores its alerting rows, then folds again from the first landing position
+it touched: the cooldown's only state, the last sent time per station and level, is read from the alert log
+before that position, and the log is replaced from there on. In the usual case that is the newest stretch of
+landing positions. Both tables are partitioned by stretch and batch, so a batch repeated after a restart
+replaces its own rows, and the alerts depend on the readings alone, not on how they were cut into files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolens.functions.index import ALERTING_LEVELS, alert_level, alert_message
-from aerolens.operators.alerts import cooldown_fold
-
-ALERT_SCHEMA = "series_id string, seq bigint, ts timestamp, level string, aqi double"
-STATE_SCHEMA = "last_sent timestamp, max_seq bigint"
-
-
-def _monitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    series_id, level = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    last_sent, max_seq = (None, None)
-    if state.exists:
-        last_sent, max_seq = state.get
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="mergesort")
-    if max_seq is not None:
-        pdf = pdf[pdf["seq"] > max_seq]
-    if len(pdf) == 0:
-        return
-    sent, last = cooldown_fold(pdf["ts"].to_numpy(), last_sent)
-    state.update((None if last is None else last.to_pydatetime(), int(pdf["seq"].max())))
-    out = pdf[sent]
-    if len(out):
-        yield pd.DataFrame(
-            {
-                "series_id": series_id,
-                "seq": out["seq"].to_numpy(dtype=np.int64),
-                "ts": out["ts"].to_numpy(),
-                "level": level,
-                "aqi": out["aqi"].astype("float64").to_numpy(),
-            }
-        )
+from aerolens.operators.cooldown import chunked_cooldown
+from aerolens.sources.fs import exists
+
+CHUNK_ROWS = 5_000_000  # landing positions per stretch
+KEYS = ["series_id", "level"]
 
 
 def alerting_rows(readings: DataFrame) -> DataFrame:
@@ -59,25 +29,24 @@ def alerting_rows(readings: DataFrame) -> DataFrame:
     return rows.where(F.col("level").isin(ALERTING_LEVELS))
 
 
-def sent_alerts(readings: DataFrame) -> DataFrame:
-    """The stateful fold: one row per sent alert (works on a stream or, for checks, on a batch)."""
-    return alerting_rows(readings).groupBy("series_id", "level").applyInPandasWithState(
-        _monitor, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _fold(rows: DataFrame) -> DataFrame:
+    """Sent rows among alerting rows with their ``chunk``, folded in landing order stretch by stretch."""
+    sent = chunked_cooldown(rows.select(*KEYS, "seq", "ts", "chunk"), KEYS, "seq", "chunk")
+    return sent.join(rows.select("seq", "aqi", "chunk"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"), "chunk")
+
+
+def _chunked(readings: DataFrame, chunk_rows: int) -> DataFrame:
+    rows = alerting_rows(readings.select("series_id", "seq", "ts", "aqi").distinct())
+    return rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
 
 
-def sent_alerts_batch(readings: DataFrame, chunk_rows: int = 5_000_000) -> DataFrame:
+def sent_alerts_batch(readings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The monitor's result over a whole readings history in one batch job.
 
-    Replays count once; rows are folded in landing order (``seq``) per station and level, chunk by
-    chunk of ``chunk_rows`` landing positions, so a busy station is spread over tasks.
+    Replays count once; rows are folded in landing order (``seq``) per station and level, stretch by
+    stretch of ``chunk_rows`` landing positions, so a busy station is spread over tasks.
     """
-    from aerolens.operators.cooldown import chunked_cooldown
-
-    rows = alerting_rows(readings.select("series_id", "seq", "ts", "aqi").distinct())
-    rows = rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
-    sent = chunked_cooldown(rows.select("series_id", "level", "seq", "ts", "chunk"), ["series_id", "level"], "seq", "chunk")
-    return sent.join(rows.select("seq", "aqi"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"))
+    return _fold(_chunked(readings, chunk_rows)).drop("chunk")
 
 
 def as_alert_log(alerts: DataFrame) -> DataFrame:
@@ -92,20 +61,49 @@ def as_alert_log(alerts: DataFrame) -> DataFrame:
     )
 
 
-def start_alert_monitor(readings_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the monitor; sent alerts land in ``log_path`` partitioned by batch id."""
+def read_alert_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The alerts a monitor has sent."""
+    return spark.read.parquet(log_path).where(F.col("seq").isNotNull()).select("series_id", "seq", "ts", "level", "aqi", "message")
+
+
+def _refold(spark: SparkSession, rows_path: str, log_path: str, batch_id: int) -> None:
+    """Replace the alert log from the first stretch on that a batch touched."""
+    landed = spark.read.parquet(rows_path).withColumn("chunk", F.col("chunk").cast("long"))
+    first = landed.where(F.col("batch_id") == batch_id).agg(F.min("chunk")).first()[0]
+    if first is None:
+        return
+    rows = landed.where(F.col("chunk") >= first).drop("batch_id").distinct()
+    stretches = rows.select("chunk").distinct()
+    if exists(spark, log_path):
+        # The last alert sent before: first in line, it is sent again and leaves its time as the state.
+        before = spark.read.parquet(log_path).where((F.col("chunk") < first) & F.col("seq").isNotNull())
+        level = F.lower(F.replace(F.col("level"), F.lit(" "), F.lit("_"))).alias("level")
+        last = before.groupBy("series_id", level).agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"), F.max_by("aqi", "seq").cast("int").alias("aqi"))
+        rows = rows.unionByName(last.withColumn("chunk", F.lit(first - 1).cast("long")))
+    sent = _fold(rows).where(F.col("chunk") >= first)
+    log = as_alert_log(sent.drop("chunk")).join(sent.select("seq", "chunk"), "seq")
+    # One empty row per stretch, so that a stretch left without alerts is replaced too.
+    log = log.unionByName(stretches, allowMissingColumns=True)
+    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(log_path)
+
+
+def start_alert_monitor(
+    readings_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, chunk_rows: int = CHUNK_ROWS
+) -> StreamingQuery:
+    """Start the monitor; ``read_alert_log`` reads the alerts it keeps in ``log_path``.
+
+    The alerting rows are kept beside the log, in ``<log_path>-rows``.
+    """
+    rows_path = f"{log_path}-rows"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (
-            as_alert_log(batch)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
-
-    writer = sent_alerts(readings_stream).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+        rows = _chunked(batch, chunk_rows).withColumn("batch_id", F.lit(batch_id))
+        if rows.isEmpty():
+            return
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "chunk").parquet(rows_path)
+        _refold(batch.sparkSession, rows_path, log_path, batch_id)
+
+    writer = readings_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

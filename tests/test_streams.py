@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolens.operators.store_merge import HOURLY_STORE_SQL
 from aerolens.sources.store import HourlyStore
-from aerolens.streaming.alert_monitor import ALERT_MONITOR_SQL, start_alert_monitor
+from aerolens.streaming.alert_monitor import ALERT_MONITOR_SQL, read_alert_log, start_alert_monitor
 from aerolens.streaming.hourly_ingest import readings_stream, start_hourly_ingest
 from tests.oracle import assert_same
 
@@ -89,5 +89,16 @@ def test_alert_monitor_restart_and_replay_equal_batch(spark, odd, parts):
         _land(paths[i], landing, f"p{i}")
     _land(paths[0], landing, "replay")
     start_alert_monitor(readings_stream(spark, landing, schema, files_per_batch=1), log, ckpt).awaitTermination()
-    got = spark.read.parquet(log).drop("batch_id")
-    assert_same(got, ALERT_MONITOR_SQL, odd, ["seq"])
+    assert_same(read_alert_log(spark, log), ALERT_MONITOR_SQL, odd, ["seq"])
+
+
+def test_alerts_do_not_depend_on_files_or_their_order(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-hashed-")
+    landing = os.path.join(base, "landing")
+    readings = spark.read.parquet(os.path.join(odd, "readings.parquet"))
+    readings.repartition(12, F.xxhash64("seq", "ts")).write.parquet(landing)
+    for name, files in (("few", 5), ("all", 100)):
+        log = os.path.join(base, name)
+        stream = readings_stream(spark, landing, readings.schema, files_per_batch=files)
+        start_alert_monitor(stream, log, os.path.join(base, name + "-checkpoint"), chunk_rows=5_000).awaitTermination()
+        assert_same(read_alert_log(spark, log), ALERT_MONITOR_SQL, odd, ["seq"])
