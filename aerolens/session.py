@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,7 @@ def local_session(app: str = "aerolens", cores: int = 8, partitions: int = 8) ->
 
 
 _SHIPPED: set = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -74,12 +76,17 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped in memory, written into the shared checkpoint folder through Hadoop's
     FileSystem and registered with ``addPyFile``.
     """
+    with _SHIPPING:
+        if spark.sparkContext.applicationId not in _SHIPPED:
+            _ship(spark)
+            _SHIPPED.add(spark.sparkContext.applicationId)
+
+
+def _ship(spark: SparkSession) -> None:
     import io
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     root = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -96,4 +103,3 @@ def ship_package(spark: SparkSession) -> None:
     out.write(bytearray(buffer.getvalue()))
     out.close()
     sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
