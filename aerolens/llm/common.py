@@ -36,3 +36,12 @@ def row_key(df: DataFrame) -> Column:
     share a decision and loses neither.
     """
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def hash_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """About a fifth more than ``rows`` rows of a table, chosen by a hash of the columns; all if it has no more.
+
+    Ordering and limiting this sample costs the same at any size of the table.
+    """
+    share = 1.2 * rows / max(df.count(), 1)
+    return df.where(F.pmod(F.xxhash64(*columns, F.lit("sample")), F.lit(1 << 32)) < F.lit(share * (1 << 32)))

@@ -5,7 +5,7 @@ pieces of an existing vocabulary, each piece weighted by how often the training
 training are entries of the vocabulary themselves, so a frequent word is one cheap step and an unknown one is
 still spelled out. A forward recursion in log space adds up the ways.
 
-Word counts grow with the corpus and stay in tables. The most frequent words, a fixed number, are sent to
+Word counts grow with the corpus and stay in tables. The most frequent words, up to a fixed number, are sent to
 every task and settle most tokens where the text is read; only the others travel to meet their counts.
 """
 
@@ -141,7 +141,16 @@ def score_texts(docs: DataFrame, training: DataFrame, pieces: str | None = None)
     )
     # Every distinct word is spelled once, here; later only words outside this table.
     known_words = saved(counted.withColumn("spelled", spell(F.col("word"))), "spelled")
-    top = known_words.select("word", "c", word_score.alias("s")).orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS)
+    # Counts in steps of a sixth of a doubling make a few hundred levels at most; whole levels are taken from the top while
+    # they hold no more than FREQUENT_WORDS together.
+    level = F.floor(F.log2("c") * 6)
+    least, held = math.inf, 0
+    for row in sorted(known_words.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > FREQUENT_WORDS:
+            break
+        least = row["level"]
+    top = known_words.where(level >= F.lit(float(least))).select("word", "c", word_score.alias("s"))
     frequent = {bytes(r["word"]): (r["c"], r["s"]) for r in top.collect()}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.llm.common import hash_sample
 from aerolens.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
@@ -171,7 +172,7 @@ def train_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """
     ship_package(docs.sparkSession)
     picked = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
+    picked = hash_sample(picked, sample_rows, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     # The picked rows are bounded by sample_rows, so they can be sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "quality", text_counts(F.col("text")).alias("c"))
     frame = (

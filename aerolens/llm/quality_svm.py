@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.common import map_batches
+from aerolens.llm.common import hash_sample, map_batches
 from aerolens.session import ship_package
 
 BUCKETS = 1 << 18  # n-grams are hashed; the model's size doesn't depend on the corpus
@@ -139,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     ratio = np.log(share[1] / share[0])
 
     features = F.arrow_udf(lambda t: pa.array([text_features(x) for x in t.cast(pa.binary()).to_pylist()], pa.list_(pa.int64())), "array<long>")
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample_rows)
+    picked = hash_sample(known, sample_rows, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample_rows)
     # The picked rows are bounded by sample_rows, so they can be sent to every task.
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "good", features(F.coalesce("text", F.lit(""))).alias("f"))
     rows = sorted(sample.toPandas().itertuples(index=False), key=lambda r: (r.doc_id, r.good, len(r.f)))

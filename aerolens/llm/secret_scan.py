@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.llm.common import hash_sample
 from aerolens.llm.matches import find_matches
 
 TOKEN = "A-Za-z0-9+/_=-"
@@ -35,6 +36,7 @@ COMMON_WORDS = (
     "theme time title tool topic total track travel type update upload user value version video view water week window word "
     "work world year"
 ).split()
+SAMPLE_DOCS = 1_000_000  # documents searched for training findings
 MAX_FINDINGS = 50_000  # labelled findings the forest is trained on, at most
 TREES, DEPTH, SEED = 20, 5, 7
 MASK = "<secret>"
@@ -64,9 +66,12 @@ def findings(text: Column) -> Column:
     return find_matches(text, CANDIDATE)
 
 
-def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Findings of documents, each with its features and ``secret`` 1.0 if the rules confirm it, else 0.0."""
-    found = docs.where(F.col("text").rlike(CANDIDATE)).select(F.explode(findings(F.col("text"))).alias("x"))
+def labelled_findings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """Findings of about ``sample_docs`` documents, or all if there are no more.
+
+    Each has its features and ``secret``: 1.0 if the rules confirm it, else 0.0.
+    """
+    found = hash_sample(docs, sample_docs, "doc_id").where(F.col("text").rlike(CANDIDATE)).select(F.explode(findings(F.col("text"))).alias("x"))
     return found.select("x", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], F.expr(f"double({CONFIRMED})").alias("secret"))
 
 
