@@ -131,3 +131,23 @@ ARCHIVED_MODELS_SQL = (
     "timezone('UTC', trained_at) AS trained_at, is_best, metrics.test_r2 AS test_r2, model_path FROM model_archive "
     "ORDER BY trained_at DESC, archive_id DESC LIMIT 10"
 )
+
+
+METRICS = ["train_rmse", "train_mae", "train_r2", "test_rmse", "test_mae", "test_r2"]
+
+
+def model_versions(archive: DataFrame, model_name: str) -> DataFrame:
+    """Every archived version of one model, newest first, with its metrics; no rows for an unknown name."""
+    newest = Window.partitionBy("model_name").orderBy(F.col("trained_at").desc(), F.col("archive_id").desc())
+    return archive.where(F.col("model_name") == model_name).select(
+        F.row_number().over(newest).alias("position"), "archive_id", "run_id", "model_name", "version", "trained_at", "is_best",
+        *[F.col(f"metrics.{m}").alias(m) for m in METRICS], F.size("feature_names").alias("feature_count"), "model_path",
+    )
+
+
+def model_versions_sql(model_name: str) -> str:
+    return (
+        "SELECT CAST(row_number() OVER (ORDER BY trained_at DESC, archive_id DESC) AS INTEGER) AS position, archive_id, run_id, model_name, "
+        "version, timezone('UTC', trained_at) AS trained_at, is_best, " + ", ".join(f"metrics.{m} AS {m}" for m in METRICS)
+        + f", CAST(len(feature_names) AS INTEGER) AS feature_count, model_path FROM model_archive WHERE model_name = '{model_name}'"
+    )

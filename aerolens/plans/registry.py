@@ -27,6 +27,14 @@ def archived_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.archived_models(read_table(spark, data_dir, "model_archive"))
 
 
+# The model whose history is listed by default: the one served most often.
+VERSIONS_OF = "gradient_boosting"
+
+
+def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.model_versions(read_table(spark, data_dir, "model_archive"), VERSIONS_OF)
+
+
 def recent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.recent_forecasts(read_table(spark, data_dir, "forecast_log"))
 
