@@ -25,10 +25,13 @@ def cooldown_fold(ts: np.ndarray, last_sent: pd.Timestamp | None, cooldown: pd.T
     wait = cooldown // pd.Timedelta(microseconds=1)
     last = None if last_sent is None or pd.isna(last_sent) else pd.Timestamp(last_sent).value // 1000
     sent = np.zeros(len(times), dtype=bool)
-    for i, t in enumerate(times.tolist()):
-        if last is None or t > last + wait:
-            sent[i] = True
-            last = t
+    # The next alert sent is the first that beats the last one by more than the wait; all before it are earlier,
+    # so the highest time so far beats it there first too.
+    peaks = np.maximum.accumulate(times)
+    i = 0 if last is None else int(np.searchsorted(peaks, last + wait, "right"))
+    while i < len(times):
+        sent[i], last = True, int(times[i])
+        i = int(np.searchsorted(peaks, last + wait, "right"))
     return sent, None if last is None else pd.Timestamp(last, unit="us")
 
 

@@ -9,7 +9,7 @@ from aerolens.functions.calendar import calendar_columns
 from aerolens.functions.index import aqi_from_pm25, pm25_from_aqi
 from aerolens.functions.numeric import co_from_micrograms, round1
 from aerolens.schema import CALENDAR, MEASURES
-from aerolens.sources.payloads import AIR_HISTORY_SQL, WEATHER_ARRAYS, WEATHER_HISTORY_SQL
+from aerolens.sources.payloads import AIR_HISTORY_SQL, WEATHER_ARRAYS, WEATHER_HISTORY_SQL, landing_order
 
 BACKFILL_COLUMNS = ["series_id", "ts", "aqi"] + MEASURES + CALENDAR + ["source"]
 
@@ -33,7 +33,7 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     landed air response wins per station and hour. With ``keep_seq`` the winning ``seq`` (and the
     response coordinates, when the air rows carry them) are kept for writing into the store.
     """
-    weather = weather_rows.groupBy("series_id", "ts").agg(*[F.max_by(c, "seq").alias(c) for c in WEATHER_ARRAYS])
+    weather = weather_rows.groupBy("series_id", "ts").agg(*[F.max_by(F.col(c), landing_order()).alias(c) for c in WEATHER_ARRAYS])
     joined = air_rows.join(weather, ["series_id", "ts"], "left").where(
         F.col("us_aqi").isNotNull() | F.col("pm2_5").isNotNull()
     )
@@ -44,6 +44,7 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     values = joined.select(
         "series_id",
         "seq",
+        "pos",
         "ts",
         *location,
         _or_default(us, F.rint(us), d["aqi"]).cast("int").alias("aqi"),
@@ -59,7 +60,7 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
         _or_default(F.col("wind_speed_10m"), round1(F.col("wind_speed_10m")), d["wind_speed"]).alias("wind_speed"),
     )
     latest = values.groupBy("series_id", "ts").agg(
-        *[F.max_by(c, "seq").alias(c) for c in ["aqi", *MEASURES, *location]], F.max("seq").alias("seq")
+        *[F.max_by(F.col(c), landing_order()).alias(c) for c in ["aqi", *MEASURES, *location]], F.max("seq").alias("seq")
     )
     extra = (["seq"] + location) if keep_seq else []
     return latest.select(
@@ -96,11 +97,11 @@ def _backfill_sql() -> str:
     ]
     return (
         f"WITH a AS ({AIR_HISTORY_SQL}), wr AS ({WEATHER_HISTORY_SQL}), "
-        "w AS (SELECT * FROM wr QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY seq DESC) = 1), "
+        "w AS (SELECT * FROM wr QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY seq DESC, pos DESC) = 1), "
         "j AS (SELECT a.*, w.temperature_2m, w.relative_humidity_2m, w.surface_pressure, w.wind_speed_10m FROM a "
         "LEFT JOIN w USING (series_id, ts) WHERE a.us_aqi IS NOT NULL OR a.pm2_5 IS NOT NULL), "
-        "v AS (SELECT series_id, seq, ts, " + ", ".join(f"{e} AS {n}" for e, n in cols) + " FROM j), "
-        "l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY seq DESC) = 1) "
+        "v AS (SELECT series_id, seq, pos, ts, " + ", ".join(f"{e} AS {n}" for e, n in cols) + " FROM j), "
+        "l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY seq DESC, pos DESC) = 1) "
         "SELECT series_id, ts, aqi, " + ", ".join(MEASURES) + ", CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, "
         "CAST(day(ts) AS INTEGER) AS day, CAST(month(ts) AS INTEGER) AS month, CAST(year(ts) AS INTEGER) AS year, "
         "CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend, "

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.operators.backfill import historical_backfill
+from aerolens.operators.backfill import HISTORICAL_BACKFILL_SQL, historical_backfill
 from aerolens.operators.fallback import source_fallback
-from aerolens.session import use_utc, work_dir
+from aerolens.operators.store_merge import STORE_CTE, hourly_store_merge, last_write_per_hour, split_valid
+from aerolens.schema import REQUIRED
+from aerolens.session import saved, use_utc, work_dir
 from aerolens.sources import payloads as PL
-from aerolens.sources.fs import remove_own
 from aerolens.sources.store import HourlyStore
 from aerolens.sources.tables import read_table
 
+BACKFILL_MODES = ("replace", "merge")
+
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings from the landed payloads: station feed, filled or replaced by current conditions."""
+    """Readings from the landed payloads: station feed, filled or replaced by current conditions.
+
+    The two feeds number their responses separately, so the time of the poll is the write order of both.
+    """
     station = PL.station_readings(read_table(spark, data_dir, "station_feed_raw"), read_table(spark, data_dir, "stations"))
     current = PL.current_readings(read_table(spark, data_dir, "current_raw")).drop("index_replaced")
-    return source_fallback(station, current, keep_seq=True)
+    return source_fallback(station, current).withColumn("seq", F.unix_micros("ts"))
 
 
 def run_feature_ingest(spark: SparkSession, data_dir: str, store_path: str, dry_run: bool = False) -> dict:
@@ -45,40 +49,80 @@ def feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return HourlyStore(spark, path).table()
 
 
-def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str = "replace", dry_run: bool = False) -> dict:
-    """Load archive responses into the store, replacing it or merging into it by hour.
-
-    Reports deleted (replace mode), stored and failed counts: failed are landed bodies that could not
-    be read plus hourly positions whose time could not be parsed. A dry run counts without writing.
-    """
-    from pyspark.sql import Observation
-
+def archive_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """The archive's hourly readings, parsed once into a staged table, and what could not be read: whole bodies
+    and hourly positions without a usable time."""
     use_utc(spark)
     air_obs, weather_obs = Observation("air"), Observation("weather")
     air = PL.air_history(read_table(spark, data_dir, "air_history_raw"), air_obs, with_location=True)
     weather = PL.weather_history(read_table(spark, data_dir, "weather_history_raw"), weather_obs)
-    rows = historical_backfill(air, weather, keep_seq=True)
-    staged_path = work_dir(spark, "backfill-stage")
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    a, w = air_obs.get, weather_obs.get
-    failed = sum(int(m.get(k) or 0) for m in (a, w) for k in ("unreadable_bodies", "skipped_positions"))
-    counts = {"failed": failed, "rows": staged.count(), "dry_run": dry_run}
-    if dry_run:
-        remove_own(spark, staged_path)
-        return counts
-    store = HourlyStore(spark, store_path)
-    located = staged
-    if mode == "replace":
-        result = store.replace(located.drop("source"))
-    elif mode == "merge":
-        # A backfill is a newer write than anything stored: its seq is placed above the stored ones.
-        base = store.read().agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
-        readings = located.withColumn("seq", F.col("seq") + F.lit(int(base)))
-        result = store.upsert(readings.drop("source"))
-    else:
+    rows = saved(historical_backfill(air, weather, keep_seq=True).drop("source"), "backfill")
+    unread = {k: sum(int(o.get.get(k) or 0) for o in (air_obs, weather_obs)) for k in ("unreadable_bodies", "skipped_positions")}
+    return rows, unread
+
+
+def load_archive(records: DataFrame, store: HourlyStore, mode: str, dry_run: bool = False) -> dict:
+    """Load archive readings into a store, in place of all its rows (``replace``) or merged by hour (``merge``).
+
+    Counts the records, the stored rows deleted, the records stored (also those that share an hour) and failed, and
+    the store's rows afterwards. A dry run counts the same and writes nothing.
+    """
+    if mode not in BACKFILL_MODES:
         raise ValueError(f"unknown backfill mode {mode!r}")
-    remove_own(spark, staged_path)
-    return {**counts, **result}
+    valid, _rejected = split_valid(records)
+    before = store.read().agg(F.count("*").alias("rows"), F.coalesce(F.max("seq"), F.lit(0)).alias("seq")).first()
+    total, stored = records.count(), valid.count()
+    if not dry_run and mode == "replace":
+        store.replace(valid)
+    elif not dry_run:
+        # A backfill is newer than all that is stored and older than any reading that lands after it. So its hours
+        # take the largest stored seq: of equal ones the later write wins.
+        store.upsert(last_write_per_hour(valid, "ts").withColumn("seq", F.lit(before["seq"])))
+    return {
+        "mode": mode,
+        "dry_run": dry_run,
+        "records": total,
+        "deleted": before["rows"] if mode == "replace" else 0,
+        "stored": stored,
+        "failed": total - stored,
+        "rows_after": before["rows"] if dry_run else store.read().count(),
+    }
 
 
+def run_backfill(spark: SparkSession, data_dir: str, store_path: str, mode: str = "replace", dry_run: bool = False) -> dict:
+    """Load the landed archive responses into the store; the counts of ``load_archive`` and what could not be read."""
+    records, unread = archive_readings(spark, data_dir)
+    return {**load_archive(records, HourlyStore(spark, store_path), mode, dry_run), **unread}
+
+
+def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a backfill of the archive does to the hourly store: one row per mode, for a dry and a real run.
+
+    Every run starts from the store of all readings.
+    """
+    records, _unread = archive_readings(spark, data_dir)
+    start = saved(hourly_store_merge(read_table(spark, data_dir, "readings")), "backfill-start")
+    base = work_dir(spark, "backfill-counts")
+    runs = []
+    for mode in BACKFILL_MODES:
+        store = HourlyStore(spark, f"{base}/{mode}")
+        store.replace(start)
+        runs += [load_archive(records, store, mode, dry_run) for dry_run in (True, False)]
+    columns = "mode string, dry_run boolean, records long, deleted long, stored long, failed long, rows_after long"
+    return spark.createDataFrame(runs, columns)
+
+
+def _backfill_counts_sql() -> str:
+    valid = " AND ".join(f"{c} IS NOT NULL" for c in ["ts", *REQUIRED])
+    return (
+        f"WITH {STORE_CTE}, r AS ({HISTORICAL_BACKFILL_SQL}), v AS (SELECT series_id, date_trunc('hour', ts) AS h FROM r WHERE {valid}), "
+        "s AS (SELECT series_id, date_trunc('hour', ts) AS h FROM store), "
+        "n AS (SELECT (SELECT count(*) FROM r) AS records, (SELECT count(*) FROM v) AS stored, (SELECT count(*) FROM s) AS before, "
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM v)) AS replaced, (SELECT count(*) FROM (FROM v UNION FROM s)) AS merged) "
+        "SELECT mode, dry_run, records, CASE WHEN mode = 'replace' THEN before ELSE 0 END AS deleted, stored, records - stored AS failed, "
+        "CASE WHEN dry_run THEN before WHEN mode = 'replace' THEN replaced ELSE merged END AS rows_after "
+        "FROM n, (VALUES ('replace'), ('merge')) m(mode), (VALUES (true), (false)) d(dry_run)"
+    )
+
+
+BACKFILL_COUNTS_SQL = _backfill_counts_sql()

@@ -11,7 +11,7 @@ import os
 import tempfile
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -47,6 +47,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's own intermediate table into the shared checkpoint folder and read it back.
+
+    What follows starts from files that outlive any executor, and is never computed twice.
+    """
+    return written(df, work_dir(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The table written to a new folder and read back from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "aerolens", cores: int = 8, partitions: int = 8) -> SparkSession:
     """A local session with the settings the package expects (UTC, AQE, Arrow, no UI)."""
     spark = (

@@ -2,10 +2,10 @@
 
 An upsert rewrites only the date partitions that received rows: it reads those partitions (static
 partition pruning on the list of touched dates, which is bounded by the days a batch spans), merges
-them with the batch by ``max_by(column, seq)`` per station and clock hour, stages the result in a fresh
-folder and then replaces the touched partitions with dynamic partition overwrite. Ordering by
-``seq`` makes a replayed batch harmless, so an upsert can be retried after a failure. It assumes a
-single writer.
+them with the batch per station and clock hour, stages the result in a fresh folder and then replaces the
+touched partitions with dynamic partition overwrite. The largest ``seq`` wins an hour, and of equal ones the
+later write. That makes a replayed batch harmless, so an upsert can be retried after a failure. It assumes a
+single writer, and one sequence for all that is written to a store.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.operators.store_merge import last_write_per_hour, split_valid, with_calendar
+from aerolens.operators.store_merge import last_write_per_hour, split_tagged, tag_missing, with_calendar
 from aerolens.schema import MEASURES, STORE_COLUMNS
-from aerolens.session import work_dir
+from aerolens.session import work_dir, written
 from aerolens.sources.fs import exists, remove_own
 
 STORE_SCHEMA = T.StructType(
@@ -65,34 +65,21 @@ class HourlyStore:
     def upsert(self, readings: DataFrame, now: dt.datetime | None = None, batch_id: int | None = None) -> dict:
         """Validate readings, merge them into the store by hour and quarantine rejects.
 
-        Returns the counts of received, stored (hours written by this batch) and rejected rows.
+        The readings are evaluated once, into a staged table that every later step reads. Returns the counts of
+        received, stored (hours this batch has a valid reading for) and rejected rows.
         """
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch_id = batch_id if batch_id is not None else int(now.timestamp() * 1000)
-        valid, rejected = split_valid(readings)
-        incoming = last_write_per_hour(valid.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp")))
-        incoming = with_calendar(incoming).select(*[f.name for f in STORE_SCHEMA.fields])
-        staged_path = work_dir(self.spark, "store-stage")
-        incoming.write.mode("overwrite").parquet(staged_path)
-        batch = self.spark.read.schema(STORE_SCHEMA).parquet(staged_path)
-        dates = [r["date"] for r in batch.select("date").distinct().collect()]
-        stats = {"received": readings.count(), "rejected": rejected.count(), "stored": batch.count(), "dates": len(dates)}
+        work = work_dir(self.spark, "store-upsert")
+        staged = written(tag_missing(readings).select(*_BASE, "missing"), f"{work}/batch")
+        valid, rejected = split_tagged(staged)
+        stamped = valid.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp"))
+        batch = written(last_write_per_hour(stamped, "ts"), f"{work}/hours")
+        dates = [r["date"] for r in batch.select(F.to_date("ts").alias("date")).distinct().collect()]
+        stats = {"received": staged.count(), "rejected": rejected.count(), "stored": batch.count(), "dates": len(dates)}
         if dates:
-            existing = self.read().where(F.col("date").isin(dates))
-            merged = last_write_per_hour(existing.unionByName(batch).drop("date", "hour", "day", "month", "year", "day_of_week", "is_weekend", "time_of_day"))
-            merged = with_calendar(merged).select(*[f.name for f in STORE_SCHEMA.fields])
-            merged_path = work_dir(self.spark, "store-merge")
-            merged.write.mode("overwrite").parquet(merged_path)
-            (
-                self.spark.read.schema(STORE_SCHEMA).parquet(merged_path)
-                .repartition("date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(self.path)
-            )
-            remove_own(self.spark, merged_path)
-        remove_own(self.spark, staged_path)
+            existing = self.read().where(F.col("date").isin(dates)).select(*batch.columns)
+            self._write(written(last_write_per_hour(existing.unionByName(batch), "inserted_at"), f"{work}/merged"))
         quarantine = rejected.withColumn("batch_id", F.lit(batch_id)).withColumn(
             "rejected_at", F.lit(now).cast("timestamp")
         )
@@ -103,17 +90,26 @@ class HourlyStore:
             .partitionBy("batch_id")
             .parquet(self.rejects_path)
         )
+        remove_own(self.spark, work)
         return stats
 
-    def replace(self, rows: DataFrame, now: dt.datetime | None = None) -> dict:
-        """Replace the whole store with already merged hourly rows (the backfill's replace mode)."""
+    def replace(self, readings: DataFrame, now: dt.datetime | None = None) -> int:
+        """Replace the whole store with these valid readings, one per hour; returns the rows it had before."""
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         deleted = self.read().count()
-        out = rows.withColumn("inserted_at", F.lit(now).cast("timestamp")).select(*[f.name for f in STORE_SCHEMA.fields])
-        staged = work_dir(self.spark, "store-replace")
-        out.write.mode("overwrite").parquet(staged)
-        staged_df = self.spark.read.schema(STORE_SCHEMA).parquet(staged)
-        staged_df.repartition("date").write.mode("overwrite").partitionBy("date").parquet(self.path)
-        stored = staged_df.count()
-        remove_own(self.spark, staged)
-        return {"deleted": deleted, "stored": stored}
+        stamped = readings.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp"))
+        work = work_dir(self.spark, "store-replace")
+        self._write(written(last_write_per_hour(stamped, "ts"), work), "static")
+        remove_own(self.spark, work)
+        return deleted
+
+    def _write(self, rows: DataFrame, overwrite: str = "dynamic") -> None:
+        """Write whole date partitions; a date with many rows is spread over several tasks and files."""
+        (
+            with_calendar(rows).select(*[f.name for f in STORE_SCHEMA.fields])
+            .hint("rebalance", F.col("date"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy("date")
+            .parquet(self.path)
+        )
