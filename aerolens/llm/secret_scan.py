@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from aerolens.llm.common import hash_sample
 from aerolens.llm.matches import find_matches
 
-TOKEN = "A-Za-z0-9+/_=-"
-CANDIDATE = rf"(?<![{TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])[{TOKEN}]{{16,}}+"
+TOKEN = "A-Za-z0-9+/_-"
+# '=' belongs to a token only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = rf"""(?<![{TOKEN}])(?=[A-Za-z+/_-]*+[0-9])[{TOKEN}]{{16,}}+(?:={{1,2}}+(?![="'{TOKEN}]))?+"""
 CREDENTIAL_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
 PLACEHOLDERS = "example|sample|dummy|changeme|your|placeholder|xxxx|1234567890|abcdef"
 # Words and fragments usual in names, addresses and identifiers, rare in random strings.
@@ -42,7 +43,7 @@ TREES, DEPTH, SEED = 20, 5, 7
 MASK = "<secret>"
 
 # Confirmed by hand-written rules: a quoted value given to a credential's name, or a well-known key format.
-CONFIRMED = rf"""(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[A-Za-z_-]*["\']?\\s*[:=]\\s*["\']?$' AND NOT x.value RLIKE '(?i){PLACEHOLDERS}')
+CONFIRMED = rf"""(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[A-Za-z0-9_-]*["\']?\\s*[:=]\\s*["\']?$' AND NOT x.value RLIKE '(?i){PLACEHOLDERS}')
  OR x.value RLIKE '^(AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|xox[abprs]-[0-9A-Za-z-]+|sk_live_[0-9A-Za-z]+)$'"""
 
 # What the trees see of a finding x; all numbers.
