@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT = 48  # characters kept on either side of a match
+CONTEXT = 64  # characters kept on either side of a match
 MATCH = "struct<start: int, end: int, value: string, before: string, after: string>"
 
 
@@ -13,24 +13,33 @@ def find_matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right, as an array of ``MATCH``; null text has none.
 
     ``start`` and ``end`` count code points, the end excluded. The text between the matches gives their
-    places: each starts where the lengths of everything before it end. Write patterns possessively and so
-    that a search can't restart inside a run it has rejected, or long runs take quadratic time.
+    places: each starts where the lengths of everything before it end. ``before`` and ``after`` are the text
+    around a match, other matches included. Write patterns possessively and so that a search can't restart
+    inside a run it has rejected, or long runs take quadratic time.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     n = F.size(found)
-    parts = F.zip_with(
-        F.arrays_zip(F.slice(between, 1, n).alias("b"), found.alias("v")),
-        F.slice(between, 2, n),
-        lambda x, after: F.struct(x["b"].alias("b"), x["v"].alias("v"), after.alias("a")),
-    )
+    parts = F.zip_with(F.slice(between, 1, n), found, lambda b, v: F.struct(b.alias("b"), v.alias("v")))
+    follow = F.zip_with(found, F.slice(between, 2, n), lambda v, a: F.struct(v.alias("v"), a.alias("a")))
+
+    # From the last match to the first, each context goes on into that of the match after it.
+    def look_ahead(done: Column, x: Column) -> Column:
+        after = F.left(F.concat(x["a"], done["text"]), F.lit(CONTEXT))
+        return F.struct(F.left(F.concat(x["v"], after), F.lit(CONTEXT)).alias("text"), F.concat(F.array(after), done["out"]).alias("out"))
+
+    no_text = F.struct(F.lit("").alias("text"), F.array().cast("array<string>").alias("out"))
+    afters = F.aggregate(F.reverse(follow), no_text, look_ahead, lambda done: done["out"])
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["b"])
         end = start + F.length(x["v"])
-        match = F.struct(start.alias("start"), end.alias("end"), x["v"].alias("value"), F.right(x["b"], F.lit(CONTEXT)).alias("before"), F.left(x["a"], F.lit(CONTEXT)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(match)).alias("out"))
+        before = F.right(F.concat(done["text"], x["b"]), F.lit(CONTEXT))
+        match = F.struct(start.alias("start"), end.alias("end"), x["v"].alias("value"), before.alias("before"), x["a"].alias("after"))
+        text = F.right(F.concat(before, x["v"]), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), text.alias("text"), F.concat(done["out"], F.array(match)).alias("out"))
 
     none = F.array().cast(f"array<{MATCH}>")
-    listed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda done: done["out"])
+    whole = F.zip_with(parts, afters, lambda x, a: F.struct(x["b"].alias("b"), x["v"].alias("v"), a.alias("a")))
+    listed = F.aggregate(whole, F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), none.alias("out")), add, lambda done: done["out"])
     return F.when(text.rlike(pattern), listed).otherwise(none)
