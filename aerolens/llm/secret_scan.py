@@ -1,8 +1,9 @@
 """Find leaked credentials, with a random forest that removes false alarms.
 
-A scanner raises every long token with a digit in it. A forest trained on labelled findings then judges
-each by its length, its changes between kinds of characters, the common words in it, whether it is part of a
-path, and the words beside it. The trees are written out as SQL conditions, so scanning and redacting run
+A scanner raises every value given to a credential's name, every private key block and every long token with
+a digit in it. Hand-written rules confirm the plain cases. A forest trained on these labels judges the others by
+their length, their changes between kinds of characters, the common words in them, whether they are part of a
+path, and the words beside them. The trees are written out as SQL conditions, so scanning and redacting run
 inside one projection, without joins or Python.
 """
 
@@ -15,14 +16,29 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.common import hash_sample
+from aerolens.llm.common import hash_sample, saved
 from aerolens.llm.matches import find_matches
 
+CREDENTIAL_WORDS = "token(?!s|i)|secret(?!ar|i)|passw((or)?d)?|passphrase|pwd|api.?key|access.?key|private.?key|credential|bearer|auth(?!or(?!iz))"
+PLACEHOLDERS = "example|sample|dummy|changeme|your|placeholder|xxxx|1234567890|abcdef"
+# A credential's name with ':' or '=' and what may stand between these and the value.
+NAMED = rf"""(?i:{CREDENTIAL_WORDS})[A-Za-z0-9_-]{{0,20}}["'\]]{{0,2}}\s{{0,3}}(?::\s?str(?:ing)?\s?)?[:=]{{1,2}}>?\s{{0,3}}(?i:(?:bearer|basic|token)\s)?["'`]?"""
+# Names that speak of a credential but hold something else.
+ABOUT = r"""(?i)(count|type|length|size|name|url|uri|path|file|field|hint|policy|limit|expir[a-z]*|expires_?(in|at))["'\]]{0,2}\s*[:=]{1,2}>?\s*["'`]?$"""
+
+_KEY = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key block up to its end line or, where that is missing, as far as its lines go.
+PEM = rf"-----BEGIN {_KEY}(?:(?:[^-]|-(?!----))*+-----END {_KEY}|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{{16,}}+=*+)++)"
+# The cheap conditions come first, as most places fail them. A quoted value ends at its quote, others at a blank or the next URL parameter.
+VALUE = (
+    rf"""(?<=[:=>\s"'`])(?<=[:=>]\s{{0,3}}["'`]?|(?i:bearer|basic|token)\s["'`]?)(?<={NAMED})(?!(?i:bearer|basic|token|str|string)\s)"""
+    r"""(?:(?<=")(?:[^"\\\r\n]|\\.)++(?=")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+    r"""|(?![:=>])(?:[^\s"'`<>&,;]|&(?![A-Za-z0-9_.-]{1,40}=)|[,;](?![\s"'`]|$))++)"""
+)
 TOKEN = "A-Za-z0-9+/_-"
 # '=' belongs to a token only as padding at its end; elsewhere it parts a name from its value.
-CANDIDATE = rf"""(?<![{TOKEN}])(?=[A-Za-z+/_-]*+[0-9])[{TOKEN}]{{16,}}+(?:={{1,2}}+(?![="'{TOKEN}]))?+"""
-CREDENTIAL_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
-PLACEHOLDERS = "example|sample|dummy|changeme|your|placeholder|xxxx|1234567890|abcdef"
+LONG_TOKEN = rf"""(?<![{TOKEN}])(?=[A-Za-z+/_-]*+[0-9])[{TOKEN}]{{16,}}+(?:={{1,2}}+(?![="'{TOKEN}]))?+"""
+CANDIDATE = f"{PEM}|{VALUE}|{LONG_TOKEN}"
 # Words and fragments usual in names, addresses and identifiers, rare in random strings.
 COMMON_WORDS = (
     "about access account address admin after archive article author backup before blog book build cache card category center "
@@ -41,10 +57,28 @@ SAMPLE_DOCS = 1_000_000  # documents searched for training findings
 MAX_FINDINGS = 50_000  # labelled findings the forest is trained on, at most
 TREES, DEPTH, SEED = 20, 5, 7
 MASK = "<secret>"
+REPEATED = r"^(?=.*[0-9]).{8,}"  # secrets distinct enough to be masked wherever else they stand
+
+
+
+def _matches(column: str, pattern: str) -> str:
+    """``RLIKE`` with the pattern as an SQL literal."""
+    literal = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    return f"{column} RLIKE '{literal}'"
+
+
+QUOTED = _matches("x.before", "[\"'`]$")
+# Unquoted values that name a secret kept elsewhere, or none.
+REFERENCE = rf"^(?i:none|null|nil|true|false|undefined|str|string|int|bytes|({CREDENTIAL_WORDS}))\W*$|^\$[{{(A-Z_]|^[{{%<\[(]|^[A-Za-z_.]+[(\[]|^[A-Za-z_]+(\.[A-Za-z_]+)+$"
+# A bare word is a value right after '=', or alone on its line with its name; elsewhere it may be prose.
+BARE_WORD = r"^[A-Za-z]+[.!?)]*$"
+OWN_LINE = f"""({_matches("x.before", r"(^|[\r\n])[^\S\r\n]*(export )?[A-Za-z0-9_.-]+[^\S\r\n]*[:=][^\S\r\n]*$")} AND {_matches("x.after", r"^[^\S\r\n]*([\r\n]|$)")})"""
+LITERAL = f"""({QUOTED} OR NOT ({_matches("x.value", REFERENCE)} OR {_matches("x.value", BARE_WORD)} AND NOT {_matches("x.before", "[^=\\s]=$")} AND NOT {OWN_LINE}))"""
+KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]+|sk_live_[0-9A-Za-z]+)$|^-----BEGIN "
 
-# Confirmed by hand-written rules: a quoted value given to a credential's name, or a well-known key format.
-CONFIRMED = rf"""(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[A-Za-z0-9_-]*["\']?\\s*[:=]\\s*["\']?$' AND NOT x.value RLIKE '(?i){PLACEHOLDERS}')
- OR x.value RLIKE '^(AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36}}|xox[abprs]-[0-9A-Za-z-]+|sk_live_[0-9A-Za-z]+)$'"""
+# Confirmed by hand-written rules: a value given to a credential's name, or a well-known key format.
+CONFIRMED = f"""({_matches("x.before", NAMED + "$")} AND NOT {_matches("x.before", ABOUT)} AND NOT {_matches("x.value", f"(?i){PLACEHOLDERS}")} AND {LITERAL}
+ OR {_matches("x.value", KEY_FORMAT)})"""
 
 # What the trees see of a finding x; all numbers.
 FEATURES = {
@@ -56,6 +90,7 @@ FEATURES = {
     "in_path": "int(x.value LIKE '%/%' OR x.before RLIKE '[./:?&#]$' OR x.after RLIKE '^[./:?&#]')",
     "quoted": """int(x.before RLIKE '["\\'`]$' AND x.after RLIKE '^["\\'`]')""",
     "assigned": """int(x.before RLIKE '[:=]\\\\s*["\\']?$')""",
+    "named": f"int({_matches('x.before', NAMED + '$')} AND NOT {_matches('x.before', ABOUT)})",
     "credential_word": f"int(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[^a-zA-Z]*$')",
     "credential_near": f"int(x.before RLIKE '(?i){CREDENTIAL_WORDS}' OR x.after RLIKE '(?i){CREDENTIAL_WORDS}')",
     "placeholder": f"int(x.value RLIKE '(?i){PLACEHOLDERS}' OR x.before RLIKE '(?i){PLACEHOLDERS}')",
@@ -90,10 +125,12 @@ def _tree_sql(lines: list[str]) -> str:
 def train_forest(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> str:
     """Fit the forest; returns the share of trees that vote for a secret, as SQL over ``x``.
 
+    What the rules confirm has all votes, so that kinds of secrets rare in training aren't outvoted.
     Uses at most ``max_findings``, chosen by a hash of value and context. If all labels agree there is
     nothing to learn, and the confirming rules stand alone.
     """
-    sample = labelled.orderBy(F.xxhash64("x"), "x").limit(max_findings).select(*FEATURES, "secret")
+    # Training reads its rows several times; the texts are scanned for them once.
+    sample = saved(labelled.orderBy(F.xxhash64("x"), "x").limit(max_findings).select(*FEATURES, "secret"), "findings")
     if sample.select("secret").distinct().count() < 2:
         return f"double({CONFIRMED})"
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
@@ -101,7 +138,7 @@ def train_forest(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> str:
     trees = re.split(r"Tree \d+ \(weight .*\):", model.toDebugString)[1:]
     votes = " + ".join(_tree_sql([x.strip() for x in t.strip().splitlines()]) for t in trees)
     features = ", ".join(f"double({sql})" for sql in FEATURES.values())
-    return f"element_at(transform(array(array({features})), f -> double({votes}) / {len(trees)}), 1)"
+    return f"IF({CONFIRMED}, 1D, element_at(transform(array(array({features})), f -> double({votes}) / {len(trees)}), 1))"
 
 
 def scan_secrets(docs: DataFrame, forest: str) -> DataFrame:
@@ -121,7 +158,10 @@ def mask_secrets(docs: DataFrame, forest: str) -> DataFrame:
     ``n_chars``, where there is such a column, follows the text. No document is dropped.
     """
     secret = F.expr(f"filter(found, x -> ({forest}) > 0.5)")
-    clean = F.aggregate(secret, F.col("row.text"), lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
+    shown = F.expr(f"transform(found, x -> IF(({forest}) > 0.5, '{MASK}', x.value))")
+    placed = F.array_join(F.zip_with(F.split("row.text", CANDIDATE, -1), shown, lambda b, v: F.concat(b, F.coalesce(v, F.lit("")))), "")
+    again = F.filter(secret, lambda x: x["value"].rlike(REPEATED))
+    clean = F.aggregate(again, placed, lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
     found = F.when(F.col("text").rlike(CANDIDATE), findings(F.col("text")))
     marked = docs.select(F.struct("*").alias("row"), found.alias("found"))
     text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(clean)
