@@ -2,7 +2,7 @@
 
 Entities found by form are the seeds. The words before a seed make a lexical pattern, and the other
 identifier-like strings in the same pattern are its instances. Confidence passes back and forth over this
-graph: a pattern is as good as the instances it holds, an instance as good as the patterns that hold it.
+graph: a pattern is as good as its known instances agree, an instance as good as the patterns that hold it.
 Instances of high confidence are reported too. Everything runs in built-in functions.
 """
 
@@ -37,8 +37,14 @@ VALID = {
 }
 # Strings that may be identifiers: at least six digits, no blanks.
 IDENTIFIER = r"(?<![A-Za-z0-9@._%+/-])(?=(?:[A-Za-z@._%+/-]*+[0-9]){6})[A-Za-z0-9@._%+/-]*[A-Za-z0-9]"
+# Dates, times, UUIDs and hashes are known to be no personal data and speak against a pattern.
+NO_IDENTIFIER = (
+    r"^([0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}([T\x20].*)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
+    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?=.*[a-fA-F])([0-9a-f]{32,}|[0-9A-F]{32,}))$"
+)
+OTHER = -1  # the kind of such strings
 CONTEXT_WORDS = 2
-MIN_SEEDS = 5  # different seeds a pattern must hold
+MIN_SEEDS = 5  # different known instances a pattern must hold
 MIN_CONFIDENCE = 0.9
 ROUNDS = 3
 
@@ -54,27 +60,33 @@ def with_spans(docs: DataFrame) -> DataFrame:
 
 
 def _context() -> Column:
-    """The last words before a match, in lower case, digits as 0: the lexical pattern."""
-    words = F.regexp_extract(F.col("x.before"), rf"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{CONTEXT_WORDS}}})[^\x20\x09-\x0D]*$", 1)
-    return F.trim(F.regexp_replace(F.lower(words), "[0-9]+", "0"))
+    """The last words before a match, in lower case: the lexical pattern. Numbers count as 0 and addresses as @."""
+    before = F.regexp_replace(F.lower("x.before"), r"[^\x20\x09-\x0D]*@[a-z0-9.-]*[a-z0-9]", "@")
+    before = F.regexp_replace(before, r"[0-9](?:[\x20().-]*+[0-9])*+", "0")
+    return F.trim(F.regexp_extract(before, rf"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{CONTEXT_WORDS}}})[^\x20\x09-\x0D]*$", 1))
 
 
 def score_graph(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Confidence of instances that aren't seeds: ``value``, ``kind`` and ``confidence``, above the limit only.
 
-    ``occurrences`` has ``pattern``, ``value`` and ``kind``, null where the kind is unknown. A pattern's
-    confidence in a kind is the mean over its distinct instances, and counts from ``MIN_SEEDS`` seeds on; an
-    instance's is one minus the chance that all its patterns are wrong.
+    ``occurrences`` has ``pattern``, ``value`` and ``kind``, null where the kind is unknown and ``OTHER`` for what
+    is no personal data. A pattern's confidence in a kind is the share of that kind among its known instances;
+    unknown ones don't count against it. It counts from ``MIN_SEEDS`` known instances on, those found in earlier
+    rounds included. An instance's confidence is one minus the chance that all its patterns are wrong. Addresses
+    are found as emails only, and emails only among addresses.
     """
     edges = saved(occurrences.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "patterns")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
     seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence")).distinct()
+    is_address = F.col("value").contains("@")
     known, found = seeds, None
     for _ in range(rounds):
-        held = edges.join(known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("sum"), F.count("seed").alias("seeds"))
-        good = held.join(sizes, "pattern").where((F.col("seeds") >= MIN_SEEDS) & (F.col("sum") / F.col("n") >= MIN_CONFIDENCE))
-        sure = good.select("pattern", "kind", F.least(F.col("sum") / F.col("n"), F.lit(1 - 1e-9)).alias("p"))
-        found = edges.where("seed IS NULL").join(sure, "pattern").groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("p"))))).alias("confidence"))
+        held = edges.join(known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("sum"), F.count("*").alias("instances"))
+        totals = held.groupBy("pattern").agg(F.sum("sum").alias("total"))
+        share = F.col("sum") / F.col("total")
+        good = held.join(totals, "pattern").where((F.col("kind") != OTHER) & (F.col("instances") >= MIN_SEEDS) & (share >= MIN_CONFIDENCE))
+        sure = good.select("pattern", "kind", F.least(share, F.lit(1 - 1e-9)).alias("p"))
+        fits = edges.where("seed IS NULL").join(sure, "pattern").where(is_address == (F.col("kind") == list(KINDS).index("email")))
+        found = fits.groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("p"))))).alias("confidence"))
         found = saved(found.where(F.col("confidence") >= MIN_CONFIDENCE), "instances")
         known = seeds.union(found)
     return found
@@ -97,7 +109,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = saved(scanned.select("doc_id", "base", free.alias("ids"), F.monotonically_increasing_id().alias("row")), "spans")
     seeds = rows.select("row", F.explode("base").alias("x")).select(_context().alias("pattern"), "x.value", "x.kind")
     others = rows.select("row", F.explode("ids").alias("x")).select("row", _context().alias("pattern"), "x.value", "x.start", "x.end")
-    found = score_graph(seeds.union(others.select("pattern", "value", F.lit(None).cast("int"))))
+    found = score_graph(seeds.union(others.select("pattern", "value", F.when(F.col("value").rlike(NO_IDENTIFIER), OTHER))))
     best = found.groupBy("value").agg(F.max_by("kind", F.struct("confidence", -F.col("kind"))).alias("kind"))
     added = others.join(best, "value").groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
