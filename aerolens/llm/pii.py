@@ -35,8 +35,13 @@ VALID = {
     "card": _LUHN.replace("length(d)", f"length({_DIGITS})").replace("substr(d,", f"substr({_DIGITS},"),
     "phone": f"length({_DIGITS}) BETWEEN 8 AND 15",
 }
-# Strings that may be identifiers: at least six digits, no blanks.
-IDENTIFIER = r"(?<![A-Za-z0-9@._%+/-])(?=(?:[A-Za-z@._%+/-]*+[0-9]){6})[A-Za-z0-9@._%+/-]*[A-Za-z0-9]"
+# Looser forms of what may be personal data, judged by context: addresses without a domain's dot or spelled out,
+# short groups of digits joined by blanks, brackets, dots or hyphens, and strings of at least six digits without blanks.
+_AT, _DOT = r"(?:@|\x20(?:at|[(\[]at[)\]])\x20)", r"(?:\.|\x20(?:dot|[(\[]dot[)\]])\x20)"
+LOOSE_EMAIL = rf"(?<![A-Za-z0-9@._%+-])[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++|{_AT}[A-Za-z0-9-]++(?={_DOT}[A-Za-z0-9]))(?:{_DOT}[A-Za-z0-9-]++)*+"
+LOOSE_NUMBER = r"(?<![A-Za-z0-9@._%+/-])(?<![0-9][\x20(])(?=(?:[\x20().-]{0,3}[0-9]){6})\(?[0-9]{1,6}+(?:[\x20().-]{1,3}[0-9]{2,6}+){1,6}+(?![A-Za-z0-9@])"
+LONG_STRING = r"(?<![A-Za-z0-9@._%+/-])(?=(?:[A-Za-z@._%+/-]*+[0-9]){6})[A-Za-z0-9@._%+/-]*[A-Za-z0-9]"
+IDENTIFIER = f"{LOOSE_EMAIL}|{LOOSE_NUMBER}|{LONG_STRING}"
 # Dates, times, UUIDs and hashes are known to be no personal data and speak against a pattern.
 NO_IDENTIFIER = (
     r"^([0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}([T\x20].*)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
@@ -77,7 +82,7 @@ def score_graph(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """
     edges = saved(occurrences.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "patterns")
     seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence")).distinct()
-    is_address = F.col("value").contains("@")
+    is_address = F.col("value").rlike(_AT)
     known, found = seeds, None
     for _ in range(rounds):
         held = edges.join(known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("sum"), F.count("*").alias("instances"))
