@@ -49,10 +49,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archive back and list its records."""
+    """Archive every page, read the archive back, rebuild its records and list them."""
     path = work_dir(spark, "warc")
     warc.write_archive(read_table(spark, data_dir, "pages"), path)
-    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.record_complete(warc.read_archive(spark, path))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete")
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,11 @@ def record_bytes(records: DataFrame) -> DataFrame:
     """Each record as the bytes of a WARC file: ``page_id`` and ``record``. Revisits carry no payload."""
     payload = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     return records.select("page_id", F.concat(F.col("header").cast("binary"), payload, F.lit(CRLF * 2).cast("binary")).alias("record"))
+
+
+def record_complete(records: DataFrame) -> DataFrame:
+    """Rebuild each record and add ``complete``: whether as many bytes follow its header as Content-Length says."""
+    rebuilt = record_bytes(records.withColumn("page_id", F.struct("*"))).select("page_id.*", "record")
+    head = F.octet_length(F.substring_index("header", CRLF * 2, 1)) + len(CRLF * 2)
+    stated = F.regexp_extract("header", r"\r\nContent-Length: ([0-9]+)\r\n", 1).cast("long")
+    return rebuilt.withColumn("complete", F.octet_length("record") - head - len(CRLF * 2) == stated).drop("record")

@@ -11,6 +11,8 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from aerolens.llm import lattice, mixing, packing, warc
 from aerolens.session import work_dir
 
@@ -141,6 +143,9 @@ def test_archived_pages_come_back_exactly(spark):
         assert got[i]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert {i: r["refers_to"] for i, r in got.items()} == {1: 7, 2: 7, 3: 4, 4: None, 5: None, 7: None}
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+    assert all(r["complete"] for r in warc.record_complete(records).collect())
+    cut = records.withColumn("payload", F.expr("substring(payload, 2)"))
+    assert {r["page_id"] for r in warc.record_complete(cut).collect() if not r["complete"]} == {5, 7}
     for r in warc.record_bytes(records).collect():
         head, body = bytes(r["record"]).split(b"\r\n\r\n", 1)
         length = int(head.split(b"Content-Length: ")[1].split(b"\r\n")[0])
