@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm import lattice, mixing, packing, pii, quality_rules, quality_svm, secret_scan, simhash, vectors, warc
+from aerolens.llm import (
+    filter_audit,
+    lattice,
+    manifest,
+    mixing,
+    packing,
+    pii,
+    quality_rules,
+    quality_svm,
+    secret_scan,
+    sharding,
+    simhash,
+    vectors,
+    warc,
+)
 from aerolens.session import work_dir
 from aerolens.sources.tables import read_table
 
 TEST_FOLDS = 5  # one of so many folds of document ids is held out of training
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2  # the fold held out of the language model
+DRILL_FOLDS = 7  # one of so many folds of document ids is altered to see that the manifest notices
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +88,24 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return pii.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def manifest_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root and proof of every document, checked against a copy of the table in which every seventh has one character more."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % DRILL_FOLDS == 0
+    found = {"n_chars": F.col("n_chars") + F.when(altered, 1).otherwise(0)}
+    rows = manifest.dataset_manifest(read_table(spark, data_dir, "documents"), found)
+    proof = F.array_join(F.transform("proof", lambda node: F.substring(node, 2, 64)), "")
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, shards being near equal in bytes."""
+    rows = sharding.shard_documents(read_table(spark, data_dir, "documents"))
+    unused = F.lit(None).cast("int")  # shards are cut anew when their number changes
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", unused.alias("grown_shard"))
