@@ -29,13 +29,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key(df: DataFrame) -> Column:
-    """A 64-bit key of a document row from all its columns; only rows equal throughout share one.
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The table, saved with a ``number`` of each row beside its ``row``.
 
-    It stands in for the id where ids may be null or repeated. A chance collision makes two rows
-    share a decision and loses neither.
+    Wherever decisions are joined back to rows, they go by this number: ids may be null or repeated, and hashes of
+    rows may collide.
     """
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return saved(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), name)
+
+
+def row_hash(row: str, columns: list[str]) -> Column:
+    """A hash of a struct column's fields that tells a null from a missing value; for chance and order, not as a key."""
+    fields = [F.col(f"`{row}`.`{c}`") for c in columns]
+    return F.xxhash64(*[part for f in fields for part in (f.isNull(), f)])
 
 
 def hash_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:

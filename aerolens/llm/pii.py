@@ -51,7 +51,6 @@ OTHER = -1  # the kind of such strings
 CONTEXT_WORDS = 2
 MIN_SEEDS = 5  # different known instances a pattern must hold
 MIN_CONFIDENCE = 0.9
-ROUNDS = 3
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
@@ -71,20 +70,20 @@ def _context() -> Column:
     return F.trim(F.regexp_extract(before, rf"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{CONTEXT_WORDS}}})[^\x20\x09-\x0D]*$", 1))
 
 
-def score_graph(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def score_graph(occurrences: DataFrame) -> DataFrame:
     """Confidence of instances that aren't seeds: ``value``, ``kind`` and ``confidence``, above the limit only.
 
     ``occurrences`` has ``pattern``, ``value`` and ``kind``, null where the kind is unknown and ``OTHER`` for what
     is no personal data. A pattern's confidence in a kind is the share of that kind among its known instances;
     unknown ones don't count against it. It counts from ``MIN_SEEDS`` known instances on, those found in earlier
-    rounds included. An instance's confidence is one minus the chance that all its patterns are wrong. Addresses
+    rounds included, and the rounds go on until one finds the same instances as an earlier one. An instance's confidence is one minus the chance that all its patterns are wrong. Addresses
     are found as emails only, and emails only among addresses.
     """
     edges = saved(occurrences.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "patterns")
     seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence")).distinct()
     is_address = F.col("value").rlike(_AT)
-    known, found = seeds, None
-    for _ in range(rounds):
+    known, states = seeds, []
+    while True:
         held = edges.join(known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("sum"), F.count("*").alias("instances"))
         totals = held.groupBy("pattern").agg(F.sum("sum").alias("total"))
         share = F.col("sum") / F.col("total")
@@ -93,8 +92,11 @@ def score_graph(occurrences: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         fits = edges.where("seed IS NULL").join(sure, "pattern").where(is_address == (F.col("kind") == list(KINDS).index("email")))
         found = fits.groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("p"))))).alias("confidence"))
         found = saved(found.where(F.col("confidence") >= MIN_CONFIDENCE), "instances")
+        state = found.agg(F.count("*"), F.sum(F.xxhash64("value", "kind").cast("decimal(20,0)"))).first()
+        if state in states:
+            return found
+        states.append(state)
         known = seeds.union(found)
-    return found
 
 
 def _listed(spans: Column) -> Column:

@@ -35,7 +35,7 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> tuple[int, bytes]:
         if len(self) >= _CACHE_WORDS:
             self.clear()
-        shape = _RUNS.sub(lambda m: b"aA0"[m.lastindex - 1 : m.lastindex], word)[:12]
+        shape = zlib.crc32(_RUNS.sub(lambda m: b"aA0"[m.lastindex - 1 : m.lastindex], word)).to_bytes(4)  # short, however long the word
         self[word] = found = (zlib.crc32(word) % BUCKETS, shape)
         return found
 

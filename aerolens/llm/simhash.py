@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.llm.buckets import bucket_edges
-from aerolens.llm.common import row_key, saved
+from aerolens.llm.common import numbered, saved
 from aerolens.llm.components import connected_components
 from aerolens.session import ship_package
 
@@ -96,7 +96,8 @@ def simhash_duplicates(
 
 def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Keep one document of each group, the one with the smallest id (null ids last), in its own columns."""
-    keyed = docs.select(F.struct(F.col(id_col).isNull().alias("n"), F.col(id_col).alias("i"), row_key(docs).alias("k")).alias("key"), text_col)
-    chosen = simhash_duplicates(keyed, "key", text_col).select(F.col("component_id.k").alias("kept_key")).distinct()
-    marked = docs.select(row_key(docs).alias("kept_key"), F.struct("*").alias("row"))
-    return marked.join(chosen, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select("row.*")
+    rows = numbered(docs, "numbered")
+    key = F.struct(F.col(f"row.`{id_col}`").isNull().alias("n"), F.col(f"row.`{id_col}`").alias("i"), F.col("number").alias("k"))
+    groups = simhash_duplicates(rows.select(key.alias("key"), F.col(f"row.`{text_col}`").alias("text")), "key", "text")
+    chosen = groups.where("key = component_id").select(F.col("key.k").alias("number"))
+    return rows.join(chosen, "number", "left_semi").select("row.*")

@@ -9,11 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
-from aerolens.llm import lattice, mixing, packing, warc
+from aerolens.llm import lattice, mixing, packing, simhash, warc
 from aerolens.session import work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
@@ -64,6 +65,51 @@ def test_packed_pieces_rebuild_the_documents(spark):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def _water_filling(size):
+    """Targets by sharing again and again what is above a limit."""
+    order = sorted(s for s in size if s is not None) + [None] * (None in size)
+    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
+    full = set()
+    while True:
+        left = sum(size.values()) - sum(3 * size[s] for s in full)
+        share = sum(weight[s] for s in order if s not in full)
+        target = {s: 3 * size[s] if s in full else left * weight[s] / share for s in order}
+        over = {s for s in order if target[s] > 3 * size[s] + 1e-9}
+        if not over:
+            return target
+        full |= over
+
+
+def test_targets_of_sources_that_fill_up_together(spark):
+    rng = random.Random(9)
+    cases = [{"a": 20, "b": 100, "c": 100, "d": 20}] + [{f"s{i:02}": rng.choice([0, 5, 5, 40, 900]) for i in range(rng.randrange(1, 12))} for _ in range(12)]
+    for size in cases:
+        got = mixing.source_targets(spark.createDataFrame(list(size.items()), "source string, size long")).collect()
+        assert {r["source"]: r["target"] for r in got} == pytest.approx(_water_filling(size))
+
+
+def test_rows_that_differ_only_in_place_of_a_null_stay_apart(spark):
+    text = "one two three four"
+    rows = [(1, text, None), (1, None, text)] + [(2, text * 9, "web")] * 400 + [(3, "w", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).collect()
+    assert len(mixed) == len(rows)
+    web = [r for r in mixed if r["doc_id"] > 1]
+    assert abs(sum(r["taken"] for r in web) - web[0]["target"]) <= web[0]["size"] + 1
+    kept = simhash.drop_near_copies(docs.limit(2))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.limit(2).collect()))
+
+
+def test_leftovers_of_many_blocks_fly_again(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(mixing, "KEPT_BACK", 8)
+    rows = [(i, "w " * (i % 50 + 1), "a" if i % 3 else "b") for i in range(3000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert len(mixed) == len(rows)
+    for target, part in mixed.groupby("target"):
+        assert abs(part.taken.sum() - target) <= 0.01 * target
+
+
 def test_targets_stop_at_the_limit_and_are_met(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.choice([1, 5, 30, 300]), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(900)]
@@ -74,19 +120,9 @@ def test_targets_stop_at_the_limit_and_are_met(spark):
     size = Counter()
     for _, text, source in rows:
         size[source] += len((text or "").split())
-    order = sorted((s for s in size if s is not None)) + [None]
-    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
-    target, full = {}, set()
-    while True:
-        left = sum(size.values()) - sum(3 * size[s] for s in full)
-        share = sum(weight[s] for s in order if s not in full)
-        target = {s: 3 * size[s] if s in full else left * weight[s] / share for s in order}
-        over = {s for s in order if target[s] > 3 * size[s] + 1e-9}
-        if not over:
-            break
-        full |= over
+    target = _water_filling(size)
     source = {i: s for i, _, s in rows}
-    for s in order:
+    for s in size:
         mine = first[[source[i] == s for i in first.doc_id]]
         assert np.allclose(mine.target, target[s]) and abs(mine.taken.sum() - target[s]) <= 0.01 * target[s] + 5
     assert (first.taken <= 3 * first["size"]).all()
