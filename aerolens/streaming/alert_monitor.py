@@ -1,24 +1,35 @@
 """Alert monitor on a stream of readings.
 
-Files may land in any order, and a reading that landed earlier (smaller ``seq``) may arrive in a later
-batch. So each micro-batch first stores its alerting rows, then folds again from the first landing position
-it touched: the cooldown's only state, the last sent time per station and level, is read from the alert log
-before that position, and the log is replaced from there on. In the usual case that is the newest stretch of
-landing positions. Both tables are partitioned by stretch and batch, so a batch repeated after a restart
-replaces its own rows, and the alerts depend on the readings alone, not on how they were cut into files.
+Whether an alert is sent depends on the last one sent before it, in landing order (``seq``), per station and level.
+Files may land in any order, though, and a reading that landed earlier may arrive in a later batch. So each key's state
+holds its alerting rows in stretches of landing positions, with the last sent time that each stretch hands on. A batch
+folds again the stretches it touches, and goes on into the next one only if that time has changed, which soon stops: its
+work follows its own size, not the length of the history. The state is part of the stream's checkpoint.
+
+What changes is appended to the log: alerts sent, and alerts taken back because an earlier reading came in late. Reading
+the log resolves them, so the alerts depend on the readings alone, not on how they were cut into files.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from aerolens.functions.index import ALERTING_LEVELS, alert_level, alert_message
+from aerolens.operators.alerts import COOLDOWN, cooldown_fold
 from aerolens.operators.cooldown import chunked_cooldown
+from aerolens.session import ship_package
 from aerolens.sources.fs import exists
 
-CHUNK_ROWS = 5_000_000  # landing positions per stretch
+CHUNK_ROWS = 5_000_000  # landing positions per stretch of the batch job
+STRETCH = 200_000  # landing positions per stretch of the stream's state
+CHANGES = "series_id string, level string, seq long, ts timestamp, aqi int, sent boolean, turn long"
 KEYS = ["series_id", "level"]
 
 
@@ -29,24 +40,16 @@ def alerting_rows(readings: DataFrame) -> DataFrame:
     return rows.where(F.col("level").isin(ALERTING_LEVELS))
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    """Sent rows among alerting rows with their ``chunk``, folded in landing order stretch by stretch."""
-    sent = chunked_cooldown(rows.select(*KEYS, "seq", "ts", "chunk"), KEYS, "seq", "chunk")
-    return sent.join(rows.select("seq", "aqi", "chunk"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"), "chunk")
-
-
-def _chunked(readings: DataFrame, chunk_rows: int) -> DataFrame:
-    rows = alerting_rows(readings.select("series_id", "seq", "ts", "aqi").distinct())
-    return rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
-
-
 def sent_alerts_batch(readings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The monitor's result over a whole readings history in one batch job.
 
     Replays count once; rows are folded in landing order (``seq``) per station and level, stretch by
     stretch of ``chunk_rows`` landing positions, so a busy station is spread over tasks.
     """
-    return _fold(_chunked(readings, chunk_rows)).drop("chunk")
+    rows = alerting_rows(readings.select("series_id", "seq", "ts", "aqi").distinct())
+    rows = rows.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
+    sent = chunked_cooldown(rows.select(*KEYS, "seq", "ts", "chunk"), KEYS, "seq", "chunk")
+    return sent.join(rows.select("seq", "aqi"), "seq").select("series_id", "seq", "ts", "level", F.col("aqi").cast("double").alias("aqi"))
 
 
 def as_alert_log(alerts: DataFrame) -> DataFrame:
@@ -61,49 +64,73 @@ def as_alert_log(alerts: DataFrame) -> DataFrame:
     )
 
 
+class CooldownState(StatefulProcessor):
+    """Last sent times per station and level, kept by stretch of landing positions."""
+
+    def __init__(self, stretch: int):
+        self.stretch = stretch
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        # The stretches in order, the last sent time (microseconds) after each, and the number of batches so far.
+        self.order = handle.getValueState("order", "stretches array<long>, last array<long>, turn long")
+        self.rows = handle.getMapState("rows", "stretch long", "seq array<long>, ts array<long>, aqi array<int>, sent array<boolean>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows))[["seq", "ts", "aqi"]]
+        batch["ts"] = batch["ts"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        batch["sent"] = False
+        new = dict(iter(batch.groupby(batch["seq"] // self.stretch)))
+        stretches, last, turn = self.order.get() if self.order.exists() else ([], [], 0)
+        known = dict(zip(stretches, last, strict=True))
+        stretches = sorted({*stretches, *map(int, new)})
+        changes, changed, before = [], False, None
+        first = bisect_left(stretches, min(new))
+        if first:
+            before = known[stretches[first - 1]]
+        for number in stretches[first:]:
+            if changed or number in new:
+                parts = [pd.DataFrame(dict(zip(batch.columns, self.rows.getValue((number,)), strict=True)))] if number in known else []
+                table = pd.concat([*parts, *([new[number]] if number in new else [])]).drop_duplicates("seq").sort_values("seq", ignore_index=True)
+                start = None if before is None else pd.Timestamp(before, unit="us")
+                sent, end = cooldown_fold(table["ts"].to_numpy().astype("datetime64[us]"), start, COOLDOWN)
+                changes.append(table.assign(sent=sent)[table["sent"].to_numpy(bool) != sent])
+                self.rows.updateValue((number,), tuple(table.assign(sent=sent)[c].tolist() for c in batch.columns))
+                after = int(end.asm8.astype("datetime64[us]").astype(np.int64))
+                changed = known.get(number) != after
+                known[number] = after
+            before = known[number]
+        self.order.update((stretches, [known[n] for n in stretches], turn + 1))
+        found = pd.concat(changes)
+        yield pd.DataFrame({
+            "series_id": key[0], "level": key[1], "seq": found["seq"], "ts": pd.to_datetime(found["ts"], unit="us"),
+            "aqi": found["aqi"].astype("int32"), "sent": found["sent"], "turn": turn,
+        })
+
+    def close(self) -> None:
+        """Nothing to release."""
+
+
 def read_alert_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The alerts a monitor has sent."""
-    return spark.read.parquet(log_path).where(F.col("seq").isNotNull()).select("series_id", "seq", "ts", "level", "aqi", "message")
-
-
-def _refold(spark: SparkSession, rows_path: str, log_path: str, batch_id: int) -> None:
-    """Replace the alert log from the first stretch on that a batch touched."""
-    landed = spark.read.parquet(rows_path).withColumn("chunk", F.col("chunk").cast("long"))
-    first = landed.where(F.col("batch_id") == batch_id).agg(F.min("chunk")).first()[0]
-    if first is None:
-        return
-    rows = landed.where(F.col("chunk") >= first).drop("batch_id").distinct()
-    stretches = rows.select("chunk").distinct()
-    if exists(spark, log_path):
-        # The last alert sent before: first in line, it is sent again and leaves its time as the state.
-        before = spark.read.parquet(log_path).where((F.col("chunk") < first) & F.col("seq").isNotNull())
-        level = F.lower(F.replace(F.col("level"), F.lit(" "), F.lit("_"))).alias("level")
-        last = before.groupBy("series_id", level).agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"), F.max_by("aqi", "seq").cast("int").alias("aqi"))
-        rows = rows.unionByName(last.withColumn("chunk", F.lit(first - 1).cast("long")))
-    sent = _fold(rows).where(F.col("chunk") >= first)
-    log = as_alert_log(sent.drop("chunk")).join(sent.select("seq", "chunk"), "seq")
-    # One empty row per stretch, so that a stretch left without alerts is replaced too.
-    log = log.unionByName(stretches, allowMissingColumns=True)
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(log_path)
+    """The alerts a monitor has sent and not taken back; none where it has written nothing yet."""
+    log = spark.read.schema(CHANGES).parquet(log_path) if exists(spark, log_path) else spark.createDataFrame([], CHANGES)
+    latest = log.groupBy("series_id", "level", "seq", "ts", "aqi").agg(F.max_by("sent", "turn").alias("sent"))
+    return as_alert_log(latest.where("sent"))
 
 
 def start_alert_monitor(
-    readings_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, chunk_rows: int = CHUNK_ROWS
+    readings_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, stretch: int = STRETCH
 ) -> StreamingQuery:
-    """Start the monitor; ``read_alert_log`` reads the alerts it keeps in ``log_path``.
+    """Start the monitor, which appends to the log in ``log_path``; ``read_alert_log`` reads the alerts.
 
-    The alerting rows are kept beside the log, in ``<log_path>-rows``.
+    The state needs Spark's RocksDB store, which is set for the session.
     """
-    rows_path = f"{log_path}-rows"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = _chunked(batch, chunk_rows).withColumn("batch_id", F.lit(batch_id))
-        if rows.isEmpty():
-            return
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "chunk").parquet(rows_path)
-        _refold(batch.sparkSession, rows_path, log_path, batch_id)
-
-    writer = readings_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    spark = readings_stream.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    changes = alerting_rows(readings_stream).groupBy(*KEYS).transformWithStateInPandas(
+        CooldownState(stretch), outputStructType=CHANGES, outputMode="Append", timeMode="None"
+    )
+    writer = changes.writeStream.format("parquet").option("path", log_path).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -100,5 +100,16 @@ def test_alerts_do_not_depend_on_files_or_their_order(spark, odd):
     for name, files in (("few", 5), ("all", 100)):
         log = os.path.join(base, name)
         stream = readings_stream(spark, landing, readings.schema, files_per_batch=files)
-        start_alert_monitor(stream, log, os.path.join(base, name + "-checkpoint"), chunk_rows=5_000).awaitTermination()
+        start_alert_monitor(stream, log, os.path.join(base, name + "-checkpoint"), stretch=5_000).awaitTermination()
         assert_same(read_alert_log(spark, log), ALERT_MONITOR_SQL, odd, ["seq"])
+
+
+def test_calm_readings_give_an_empty_log(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-calm-")
+    landing = os.path.join(base, "landing")
+    readings = spark.read.parquet(os.path.join(odd, "readings.parquet"))
+    readings.where("aqi < 100").coalesce(1).write.parquet(landing)
+    assert read_alert_log(spark, os.path.join(base, "none")).isEmpty()
+    start_alert_monitor(readings_stream(spark, landing, readings.schema), os.path.join(base, "log"), os.path.join(base, "checkpoint")).awaitTermination()
+    calm = read_alert_log(spark, os.path.join(base, "log"))
+    assert calm.isEmpty() and calm.columns == ["series_id", "seq", "ts", "level", "aqi", "message"]
