@@ -40,6 +40,16 @@ def test_every_pair_within_the_radius_shares_a_table():
         assert any(bits & (m % 2**64) == 0 for m in masks)
 
 
+def test_fingerprints_equal_those_from_sparks_own_hash(spark):
+    texts = ["One two THREE four five", "a b", "one", "x y z x y z x y z", "Ärger ÄRGER über alles\tund\nmehr"]
+    for text in texts:
+        words = text.translate({c: c + 32 for c in range(65, 91)}).split()
+        parts = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))]
+        hashes = [r[0] % 2**64 for r in spark.createDataFrame([(p,) for p in parts], "s string").select(F.xxhash64("s")).collect()]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.text_fingerprint(text.encode()) == expected
+
+
 def test_text_groups_equal_brute_force(spark):
     rng = random.Random(6)
     base = [" ".join(rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(150)) for _ in range(12)]
