@@ -1,23 +1,25 @@
 """Find leaked credentials, with a random forest that removes false alarms.
 
 A scanner raises every value given to a credential's name, every private key block and every long token with
-a digit in it. Hand-written rules confirm the plain cases. A forest trained on these labels judges the others by
-their length, their changes between kinds of characters, the common words in them, whether they are part of a
-path, and the words beside them. The trees are written out as SQL conditions, so scanning and redacting run
-inside one projection, without joins or Python.
+a digit in it. A forest judges these findings by their length, their changes between kinds of characters, the common
+words in them, whether they are part of a path, and the words beside them. It learns from made-up texts whose secrets
+are known, and from those findings of the corpus whose context leaves no doubt. Only well-known key formats pass
+without its verdict. The trees are written out as SQL conditions, so scanning and redacting run inside one
+projection, without joins or Python.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.common import hash_sample, saved
 from aerolens.llm.matches import find_matches
+from aerolens.llm.secret_examples import examples
 
 CREDENTIAL_WORDS = "token(?!s|i)|secret(?!ar|i)|passw((or)?d)?|passphrase|pwd|api.?key|access.?key|private.?key|credential|bearer|auth(?!or(?!iz))"
 PLACEHOLDERS = "example|sample|dummy|changeme|your|placeholder|xxxx|1234567890|abcdef"
@@ -54,8 +56,8 @@ COMMON_WORDS = (
     "work world year"
 ).split()
 SAMPLE_DOCS = 1_000_000  # documents searched for training findings
-MAX_FINDINGS = 50_000  # labelled findings the forest is trained on, at most
-TREES, DEPTH, SEED = 20, 5, 7
+MAX_FINDINGS = 5_000  # of them used, at most; about as many as come from made-up texts
+TREES, DEPTH, SEED = 20, 7, 7
 MASK = "<secret>"
 REPEATED = r"^(?=.*[0-9]).{8,}"  # secrets distinct enough to be masked wherever else they stand
 
@@ -74,11 +76,14 @@ REFERENCE = rf"^(?i:none|null|nil|true|false|undefined|str|string|int|bytes|({CR
 BARE_WORD = r"^[A-Za-z]+[.!?)]*$"
 OWN_LINE = f"""({_matches("x.before", r"(^|[\r\n])[^\S\r\n]*(export )?[A-Za-z0-9_.-]+[^\S\r\n]*[:=][^\S\r\n]*$")} AND {_matches("x.after", r"^[^\S\r\n]*([\r\n]|$)")})"""
 LITERAL = f"""({QUOTED} OR NOT ({_matches("x.value", REFERENCE)} OR {_matches("x.value", BARE_WORD)} AND NOT {_matches("x.before", "[^=\\s]=$")} AND NOT {OWN_LINE}))"""
+# Addresses, paths, dates and times.
+PLAIN_FORM = r"^([a-z]+://|/|\.{1,2}/)|^[a-z]+(/[a-z0-9._-]+)+$|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]+|sk_live_[0-9A-Za-z]+)$|^-----BEGIN "
 
-# Confirmed by hand-written rules: a value given to a credential's name, or a well-known key format.
-CONFIRMED = f"""({_matches("x.before", NAMED + "$")} AND NOT {_matches("x.before", ABOUT)} AND NOT {_matches("x.value", f"(?i){PLACEHOLDERS}")} AND {LITERAL}
- OR {_matches("x.value", KEY_FORMAT)})"""
+KNOWN_KEY = _matches("x.value", KEY_FORMAT)
+# A random-looking value given to a credential's name is a secret; a token with no credential's name around it is none.
+CERTAIN = f"""CASE WHEN {_matches("x.before", NAMED + "$")} AND NOT {_matches("x.before", ABOUT)} AND {_matches("x.value", "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+_=]{20,}$")} THEN 1D
+ WHEN NOT {_matches("concat(x.before, ' ', x.after)", f"(?i){CREDENTIAL_WORDS}")} AND NOT {KNOWN_KEY} THEN 0D END"""
 
 # What the trees see of a finding x; all numbers.
 FEATURES = {
@@ -91,6 +96,8 @@ FEATURES = {
     "quoted": """int(x.before RLIKE '["\\'`]$' AND x.after RLIKE '^["\\'`]')""",
     "assigned": """int(x.before RLIKE '[:=]\\\\s*["\\']?$')""",
     "named": f"int({_matches('x.before', NAMED + '$')} AND NOT {_matches('x.before', ABOUT)})",
+    "literal": f"int({LITERAL})",
+    "plain_form": f"int({_matches('x.value', PLAIN_FORM)})",
     "credential_word": f"int(x.before RLIKE '(?i)({CREDENTIAL_WORDS})[^a-zA-Z]*$')",
     "credential_near": f"int(x.before RLIKE '(?i){CREDENTIAL_WORDS}' OR x.after RLIKE '(?i){CREDENTIAL_WORDS}')",
     "placeholder": f"int(x.value RLIKE '(?i){PLACEHOLDERS}' OR x.before RLIKE '(?i){PLACEHOLDERS}')",
@@ -102,13 +109,25 @@ def findings(text: Column) -> Column:
     return find_matches(text, CANDIDATE)
 
 
-def labelled_findings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Findings of about ``sample_docs`` documents, or all if there are no more.
+def _with_features(found: DataFrame, *more: Column) -> DataFrame:
+    return found.select("x", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], *more)
 
-    Each has its features and ``secret``: 1.0 if the rules confirm it, else 0.0.
+
+def example_findings(spark: SparkSession, made: list[tuple[str, str | None]]) -> DataFrame:
+    """Findings in made-up texts with their features and ``secret``: 1.0 if the value is the text's secret, else 0.0."""
+    found = spark.createDataFrame(made, "text string, value string").select("value", F.explode(findings(F.col("text"))).alias("x"))
+    return _with_features(found, F.coalesce((F.col("x.value") == F.col("value")).cast("double"), F.lit(0.0)).alias("secret"))
+
+
+def labelled_findings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, max_findings: int = MAX_FINDINGS) -> DataFrame:
+    """Findings to train on, with their features and ``secret``: those in made-up texts, and certain ones of the corpus.
+
+    The latter come from about ``sample_docs`` documents, or all if there are no more, and are at most
+    ``max_findings``, chosen by a hash of value and context.
     """
     found = hash_sample(docs, sample_docs, "doc_id").where(F.col("text").rlike(CANDIDATE)).select(F.explode(findings(F.col("text"))).alias("x"))
-    return found.select("x", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], F.expr(f"double({CONFIRMED})").alias("secret"))
+    certain = _with_features(found, F.expr(CERTAIN).alias("secret")).where("secret IS NOT NULL")
+    return example_findings(docs.sparkSession, examples()).union(certain.orderBy(F.xxhash64("x"), "x").limit(max_findings))
 
 
 def _tree_sql(lines: list[str]) -> str:
@@ -122,23 +141,25 @@ def _tree_sql(lines: list[str]) -> str:
     return f"IF(f[{feature}] <= {float(bound)!r}D, {low}, {_tree_sql(lines)})"
 
 
-def train_forest(labelled: DataFrame, max_findings: int = MAX_FINDINGS) -> str:
-    """Fit the forest; returns the share of trees that vote for a secret, as SQL over ``x``.
-
-    What the rules confirm has all votes, so that kinds of secrets rare in training aren't outvoted.
-    Uses at most ``max_findings``, chosen by a hash of value and context. If all labels agree there is
-    nothing to learn, and the confirming rules stand alone.
-    """
+def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel:
+    """Fit the forest on labelled findings."""
     # Training reads its rows several times; the texts are scanned for them once.
-    sample = saved(labelled.orderBy(F.xxhash64("x"), "x").limit(max_findings).select(*FEATURES, "secret"), "findings")
-    if sample.select("secret").distinct().count() < 2:
-        return f"double({CONFIRMED})"
+    sample = saved(labelled.select(*FEATURES, "secret"), "findings")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    model = RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(rows)
+    return RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="0.6").fit(rows)
+
+
+def forest_sql(model: RandomForestClassificationModel) -> str:
+    """The share of trees that vote for a secret, as SQL over ``x``; well-known key formats have all votes."""
     trees = re.split(r"Tree \d+ \(weight .*\):", model.toDebugString)[1:]
     votes = " + ".join(_tree_sql([x.strip() for x in t.strip().splitlines()]) for t in trees)
     features = ", ".join(f"double({sql})" for sql in FEATURES.values())
-    return f"IF({CONFIRMED}, 1D, element_at(transform(array(array({features})), f -> double({votes}) / {len(trees)}), 1))"
+    return f"IF({KNOWN_KEY}, 1D, element_at(transform(array(array({features})), f -> double({votes}) / {len(trees)}), 1))"
+
+
+def train_forest(labelled: DataFrame) -> str:
+    """Fit the forest and write it out as SQL."""
+    return forest_sql(fit_forest(labelled))
 
 
 def scan_secrets(docs: DataFrame, forest: str) -> DataFrame:
