@@ -91,9 +91,11 @@ MATRIX_COLUMNS = (
 )
 
 
-def training_matrix(store: DataFrame, warmup: int = 24) -> DataFrame:
+def training_matrix(store: DataFrame, warmup: int = 24, keep: list[str] | None = None) -> DataFrame:
     """Past-only model inputs per stored row and the label ``aqi``; the first ``warmup`` rows are dropped.
 
+    Columns of the store named in ``keep`` follow the inputs.
+
     A row's features only read earlier rows (frames end one row before the current one), so changing a
     row never changes its own or earlier rows' features.
     """
@@ -105,7 +107,8 @@ def training_matrix(store: DataFrame, warmup: int = 24) -> DataFrame:
     cols.append((F.lag("aqi", 1).over(w) - F.lag("aqi", 7).over(w)).alias("aqi_change_6h"))
     cols.append(F.row_number().over(w).alias("_rn"))
     base = ["series_id", "ts", "aqi"] + CALENDAR_FEATURES + WEATHER
-    return store.select(*base, *cols).where(F.col("_rn") > warmup).select(*MATRIX_COLUMNS)
+    keep = keep or []
+    return store.select(*base, *keep, *cols).where(F.col("_rn") > warmup).select(*MATRIX_COLUMNS, *keep)
 
 
 TRAINING_MATRIX_SQL = (

@@ -103,6 +103,10 @@ class HourlyStore:
         remove_own(self.spark, work)
         return deleted
 
+    def changed_since(self, since: dt.datetime) -> DataFrame:
+        """Rows written at ``since`` or later. Files of untouched dates are skipped by their statistics."""
+        return self.read().where(F.col("inserted_at") >= F.lit(since).cast("timestamp"))
+
     def _write(self, rows: DataFrame, overwrite: str = "dynamic") -> None:
         """Write whole date partitions; a date with many rows is spread over several tasks and files."""
         (
