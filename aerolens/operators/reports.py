@@ -34,6 +34,12 @@ def _sql_ts(value: dt.datetime) -> str:
     return f"TIMESTAMP '{value:%Y-%m-%d %H:%M:%S}'"
 
 
+def _hours(weight: str | None, where: Column | None = None) -> Column:
+    """Number of stored hours (that fulfil a condition): rows, or the sum of a column that counts them."""
+    one = F.lit(1).cast("long") if weight is None else F.col(weight)
+    return F.sum(one if where is None else F.when(where, one).otherwise(F.lit(0).cast("long")))
+
+
 # ----------------------------------------------------------------------------------------------
 # Store size and readiness
 
@@ -177,11 +183,14 @@ MISSING_COUNTS_SQL = (
 )
 
 
-def category_distribution(store: DataFrame) -> DataFrame:
-    """Hours and share of hours per station in each of the six health categories, empty ones included."""
+def category_distribution(store: DataFrame, weight: str | None = None) -> DataFrame:
+    """Hours and share of hours per station in each of the six health categories, empty ones included.
+
+    A row stands for one hour, or for as many as its column ``weight`` says.
+    """
     band = category_band(F.col("aqi"))
     wide = store.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(band == i).alias(f"b{i}") for i in range(1, 7)]
+        _hours(weight).alias("rows"), *[_hours(weight, band == i).alias(f"b{i}") for i in range(1, 7)]
     )
     bands = F.array(
         *[
@@ -217,20 +226,24 @@ CATEGORY_DISTRIBUTION_SQL = (
 )
 
 
-def histogram(store: DataFrame, bins: int = 30) -> DataFrame:
-    """Index counts per station in ``bins`` equal-width bins from its min to its max (last bin closed)."""
+def histogram(store: DataFrame, bins: int = 30, weight: str | None = None) -> DataFrame:
+    """Index counts per station in ``bins`` equal-width bins from its min to its max (last bin closed).
+
+    A row stands for one hour, or for as many as its column ``weight`` says.
+    """
     w = Window.partitionBy("series_id")
     lo0, hi0 = F.min("aqi").over(w), F.max("aqi").over(w)
     ranged = store.select(
         "series_id",
         "aqi",
+        *([weight] if weight else []),
         F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0.cast("double")).alias("lo"),
         F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0.cast("double")).alias("hi"),
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
     # Whole numbers (and halves) times the bins divide exactly on an edge; dividing by the rounded width doesn't.
     place = F.floor(F.lit(bins) * (F.col("aqi") - F.col("lo")) / (F.col("hi") - F.col("lo"))).cast("int")
     binned = ranged.withColumn("bin", F.least(place + 1, F.lit(bins)))
-    counts = binned.groupBy("series_id", "lo", "width", "bin").agg(F.count(F.lit(1)).alias("hours"))
+    counts = binned.groupBy("series_id", "lo", "width", "bin").agg(_hours(weight).alias("hours"))
     per_series = counts.groupBy("series_id", "lo", "width").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "hours"))).alias("h")
     )
@@ -256,14 +269,19 @@ HISTOGRAM_SQL = (
 )
 
 
-def box_stats(store: DataFrame) -> DataFrame:
-    """Quartiles, whiskers at the last values within 1.5 IQR, and the number of outliers per station."""
+def box_stats(store: DataFrame, weight: str | None = None) -> DataFrame:
+    """Quartiles, whiskers at the last values within 1.5 IQR, and the number of outliers per station.
+
+    A row stands for one hour, or for as many as its column ``weight`` says.
+    """
     w = Window.partitionBy("series_id")
-    q = F.percentile(F.col("aqi").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w)
-    with_q = store.select("series_id", "aqi", q.alias("q"))
+    often = F.col(weight) if weight else F.lit(1)
+    q = F.percentile(F.col("aqi").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), often).over(w)
+    counted = [weight] if weight else []
+    with_q = store.select("series_id", "aqi", *counted, q.alias("q"))
     q1, med, q3 = F.get("q", 0), F.get("q", 1), F.get("q", 2)
     fenced = with_q.select(
-        "series_id", "aqi", q1.alias("q1"), med.alias("median"), q3.alias("q3"), (q3 - q1).alias("iqr")
+        "series_id", "aqi", *counted, q1.alias("q1"), med.alias("median"), q3.alias("q3"), (q3 - q1).alias("iqr")
     )
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
@@ -274,7 +292,7 @@ def box_stats(store: DataFrame) -> DataFrame:
         F.first("iqr").alias("iqr"),
         F.min(F.when(F.col("aqi") >= lo_fence, F.col("aqi"))).cast("double").alias("lower_whisker"),
         F.max(F.when(F.col("aqi") <= hi_fence, F.col("aqi"))).cast("double").alias("upper_whisker"),
-        F.count_if((F.col("aqi") < lo_fence) | (F.col("aqi") > hi_fence)).alias("outliers"),
+        _hours(weight, (F.col("aqi") < lo_fence) | (F.col("aqi") > hi_fence)).alias("outliers"),
     )
 
 
@@ -460,11 +478,16 @@ DAILY_POLLUTANTS_SQL = (
 )
 
 
-def _profile(store: DataFrame, key: str, with_std: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("rows"), F.avg("aqi").alias("mean")]
-    if with_std:
-        aggs.append(F.stddev_samp("aqi").alias("std"))
-    return store.groupBy("series_id", key).agg(*aggs)
+def _profile(store: DataFrame, key: str, with_std: bool, summed: bool = False) -> DataFrame:
+    """Mean index per value of a calendar column, from stored hours or from their ``rows``, ``total`` and ``squares``."""
+    if summed:
+        n, total, squares = F.sum("rows"), F.sum("total"), F.sum("squares")
+        aggs = [n.alias("rows"), (total / n).alias("mean")]
+        spread = F.sqrt((n * squares - total * total) / F.nullif(n * (n - 1), F.lit(0)))
+    else:
+        aggs = [F.count(F.lit(1)).alias("rows"), F.avg("aqi").alias("mean")]
+        spread = F.stddev_samp("aqi")
+    return store.groupBy("series_id", key).agg(*aggs, *([spread.alias("std")] if with_std else []))
 
 
 def _flag_extremes(df: DataFrame, key: str, high: str, low: str) -> DataFrame:
@@ -473,9 +496,9 @@ def _flag_extremes(df: DataFrame, key: str, high: str, low: str) -> DataFrame:
     return df.withColumn(high, F.row_number().over(w_hi) == 1).withColumn(low, F.row_number().over(w_lo) == 1)
 
 
-def hourly_profile(store: DataFrame) -> DataFrame:
+def hourly_profile(store: DataFrame, summed: bool = False) -> DataFrame:
     """Mean and sample std of the index by hour of day, mean ± std, and the peak and best hour."""
-    prof = _profile(store, "hour", True).select(
+    prof = _profile(store, "hour", True, summed).select(
         "series_id",
         "hour",
         "rows",
@@ -495,9 +518,9 @@ HOURLY_PROFILE_SQL = (
 )
 
 
-def weekday_profile(store: DataFrame) -> DataFrame:
+def weekday_profile(store: DataFrame, summed: bool = False) -> DataFrame:
     """Mean index by weekday (Monday 0) with English names, and the worst and best weekday."""
-    prof = _profile(store, "day_of_week", False).select(
+    prof = _profile(store, "day_of_week", False, summed).select(
         "series_id", "day_of_week", weekday_name(F.col("day_of_week")).alias("weekday"), "rows", "mean"
     )
     return _flag_extremes(prof, "day_of_week", "is_worst", "is_best")
@@ -513,9 +536,9 @@ WEEKDAY_PROFILE_SQL = (
 )
 
 
-def monthly_profile(store: DataFrame) -> DataFrame:
+def monthly_profile(store: DataFrame, summed: bool = False) -> DataFrame:
     """Mean index by calendar month, years pooled, with English names and the worst and best month."""
-    prof = _profile(store, "month", False).select(
+    prof = _profile(store, "month", False, summed).select(
         "series_id", "month", month_name(F.col("month")).alias("month_name"), "rows", "mean"
     )
     return _flag_extremes(prof, "month", "is_worst", "is_best")

@@ -15,6 +15,8 @@ from aerolens.plans.common import AS_OF, readings
 from aerolens.operators.store_merge import hourly_store_merge
 from aerolens.session import use_utc, work_dir
 from aerolens.sources.fs import remove_own
+from aerolens.sources.index_summaries import IndexSummaries
+from aerolens.sources.store import HourlyStore
 from aerolens.sources.tables import read_table
 
 
@@ -70,6 +72,17 @@ def run_weekly_report(spark: SparkSession, data_dir: str, out_dir: str, as_of: d
     return spark.createDataFrame(index, "section string, rows bigint, path string")
 
 
+def run_index_report(summaries: IndexSummaries, store: HourlyStore, out_dir: str, since: dt.datetime | None = None) -> dict:
+    """The report's sections on the index, from monthly summaries brought up to date with the store's changes.
+
+    Between full reports this reads only the months that received rows at ``since`` or later.
+    """
+    done = summaries.refresh(store, since)
+    for name, section in summaries.sections().items():
+        section.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    return done
+
+
 def weekly_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weekly_report(spark, data_dir, work_dir(spark, "weekly-report"))
 
