@@ -92,3 +92,29 @@ def test_blocks_of_a_large_cluster_count_each_link_once(spark, monkeypatch):
     data = rng.standard_normal(16) + rng.standard_normal((60, 16)) * 0.02
     frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
     assert vectors.vector_links(frame).agg(F.min("n_links"), F.max("n_links"), F.max("component_id")).first() == (59, 59, 0)
+
+
+def test_a_dense_cluster_is_counted_without_comparing_its_pairs(spark):
+    rng = np.random.default_rng(9)
+    data = rng.standard_normal(16) + rng.standard_normal((20_000, 16)) * 0.01
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    assert vectors.vector_links(frame).agg(F.min("n_links"), F.max("n_links"), F.max("component_id")).first() == (19_999, 19_999, 0)
+    coded = frame.select(F.col("vec_id").alias("node"), F.lit(0).cast("long").alias("cluster"), F.col("embedding").alias("v"), vectors._codes(F.col("embedding")).alias("c"))
+    assert vectors.in_balls(coded.select("node", "cluster", "v", "c.*"), 0.98).select("ball").distinct().count() == 1
+
+
+def test_groups_around_the_threshold_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 16)
+    rng = np.random.default_rng(10)
+    centre = rng.standard_normal(12)
+    shifts = rng.standard_normal((6, 12)) * 0.25
+    data = np.concatenate([centre + s + rng.standard_normal((50, 12)) * spread for s, spread in zip(shifts, (0.01, 0.03, 0.06, 0.1, 0.2, 0.05), strict=True)])
+    data = np.concatenate([data, data[:40] * 3, data[:20]])
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    got = {r["vec_id"]: r for r in vectors.vector_links(frame).collect()}
+    component = roots(len(data), np.argwhere(near).tolist())
+    assert 0.1 < near.mean() < 0.9
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(data))] == list(zip(near.sum(axis=1), component, strict=True))
