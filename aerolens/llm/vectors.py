@@ -35,7 +35,7 @@ MARGIN = 1e-6  # of an angle, far above what rounding can change
 _COMPARED = ["node", "copies", "v", "signs", "factor"]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=256)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random rotation."""
     q, r = np.linalg.qr(np.random.default_rng([size, seed]).standard_normal((size, size)))
