@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolens.operators.backfill import HISTORICAL_BACKFILL_SQL, historical_backfill
 from aerolens.operators.fallback import source_fallback
+from aerolens.operators.outages import fillers, outages, place_in_outages
 from aerolens.operators.store_merge import STORE_CTE, hourly_store_merge, last_write_per_hour, split_valid
 from aerolens.schema import REQUIRED
 from aerolens.session import saved, use_utc, work_dir
@@ -112,6 +113,28 @@ def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(runs, columns)
 
 
+def repair_gaps(store: HourlyStore, archive: DataFrame) -> DataFrame:
+    """Fill the store's outages from archive readings and report each outage; measured hours stay as they are.
+
+    Only archive readings that are complete enough for the store count. Running it again fills nothing.
+    """
+    valid, _rejected = split_valid(archive)
+    usable = saved(valid, "gap-archive")
+    placed = saved(place_in_outages(store.read(), usable), "gap-hours")
+    # Readings that land later have a larger seq, so they replace the filled hours.
+    latest = store.read().agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    store.upsert(fillers(placed, usable).withColumn("seq", F.lit(latest)))
+    return outages(placed)
+
+
+def gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages in the store of all readings, each with what the archive could fill."""
+    records, _unread = archive_readings(spark, data_dir)
+    store = HourlyStore(spark, work_dir(spark, "gap-repair"))
+    store.replace(hourly_store_merge(read_table(spark, data_dir, "readings")))
+    return repair_gaps(store, records)
+
+
 def _backfill_counts_sql() -> str:
     valid = " AND ".join(f"{c} IS NOT NULL" for c in ["ts", *REQUIRED])
     return (

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.operators import reports as R
+from aerolens.operators.regions import regional_report as by_region
 from aerolens.plans.common import AS_OF, readings, store, store_between
+from aerolens.sources.tables import read_table
 
 
 def hourly_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,7 @@ def store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolens.operators.store_merge import split_valid
 
     return split_valid(readings(spark, data_dir))[1]
+
+
+def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_region(store(spark, data_dir), read_table(spark, data_dir, "stations"))

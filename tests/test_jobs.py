@@ -73,6 +73,18 @@ def test_a_backfill_beats_stored_rows_and_loses_to_later_readings(spark):
     assert stored() == [5]
 
 
+def test_gap_repair_fills_each_outage_once_and_keeps_measured_hours(spark, odd):
+    store = HourlyStore(spark, tempfile.mkdtemp(prefix="run-gaps-") + "/store")
+    store.replace(hourly_store_merge(read_table(spark, odd, "readings")))
+    before = spark.createDataFrame(store.table().collect(), store.table().schema)
+    archive, _unread = ingest.archive_readings(spark, odd)
+    sums = [F.sum(c) for c in ("missing", "filled", "remaining")]
+    first = ingest.repair_gaps(store, archive).agg(*sums).first()
+    assert first[1] > 0 and before.exceptAll(store.table()).count() == 0
+    assert store.table().count() == before.count() + first[1]
+    assert tuple(ingest.repair_gaps(store, archive).agg(*sums).first()) == (first[2], 0, first[2])
+
+
 def test_a_later_station_feed_beats_current_conditions(spark, tmp_path):
     """Made-up responses: the feed's own numbers are lower, though it was polled later."""
     poll = dt.datetime(2026, 10, 1, 5, 10)
