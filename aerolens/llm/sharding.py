@@ -97,11 +97,10 @@ def smallest_capacity(groups: DataFrame, shards: int) -> tuple[int, Stretches]:
         if not unsure.any():
             return most, stretches
         digits += 1
-        split = [names[i] for i in np.flatnonzero(unsure)]
-        spans = np.split(np.array(split), np.flatnonzero(np.diff(np.flatnonzero(unsure)) > 1) + 1)
+        split = [str(names[i]) for i in np.flatnonzero(unsure)]
         within = F.lit(False)
-        for span in spans:
-            within |= F.col("digest").between(str(span[0]), str(span[-1]) + AFTER_DIGITS)
+        for length in {len(name) for name in split}:  # a list for each length, as a condition for each stretch may nest too deep
+            within |= F.substring("digest", 1, length).isin([name for name in split if len(name) == length])
         for name in split:
             del found[name]
         found |= {r["digits"]: (r["bytes"], r["texts"]) for r in _sums(groups.where(within), digits)}

@@ -120,6 +120,11 @@ def test_largest_shard_is_as_small_as_possible(docs, monkeypatch, digits, shards
     assert set(fill) == set(range(shards))
 
 
+def test_cuts_among_thousands_of_scattered_stretches(spark):
+    groups = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"), F.lit(100).cast("long").alias("bytes")).cache()
+    assert sharding.smallest_capacity(groups, 150)[0] == 60_000 * 100 // 150
+
+
 def test_shards_are_even_beside_a_group_that_fills_one(spark):
     rows = [(i, "copy " * 40 if i < 500 else f"text {i} " * 5) for i in range(1500)]
     sizes = [r["sum(size)"] for r in sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).groupBy("shard").sum("size").collect()]
