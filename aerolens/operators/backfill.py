@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.calendar import calendar_columns
 from aerolens.functions.index import aqi_from_pm25, pm25_from_aqi
 from aerolens.functions.numeric import co_from_micrograms, round1
 from aerolens.schema import CALENDAR, MEASURES
-from aerolens.sources.payloads import AIR_HISTORY_SQL, WEATHER_ARRAYS, WEATHER_HISTORY_SQL, landing_order
+from aerolens.sources.payloads import AIR_HISTORY_SQL, WEATHER_ARRAYS, WEATHER_HISTORY_SQL
 
 BACKFILL_COLUMNS = ["series_id", "ts", "aqi"] + MEASURES + CALENDAR + ["source"]
 
@@ -24,6 +24,16 @@ def _or_default(raw: Column, value: Column, default: float) -> Column:
     return F.when(raw.isNull() | (raw == 0), F.lit(default)).otherwise(value)
 
 
+def latest_landed(rows: DataFrame) -> DataFrame:
+    """The last landed archive row per station and timestamp.
+
+    Hardly any rows share a timestamp, so they are shuffled as they are and sorted: an aggregate would keep a buffer
+    for each of them in every task before the shuffle too.
+    """
+    w = Window.partitionBy("series_id", "ts").orderBy(F.desc("seq"), F.desc("pos"))
+    return rows.repartition("series_id", "ts").withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Hourly readings from exploded archive air and weather rows.
 
@@ -33,10 +43,9 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     landed air response wins per station and hour. With ``keep_seq`` the winning ``seq`` (and the
     response coordinates, when the air rows carry them) are kept for writing into the store.
     """
-    weather = weather_rows.groupBy("series_id", "ts").agg(*[F.max_by(F.col(c), landing_order()).alias(c) for c in WEATHER_ARRAYS])
-    joined = air_rows.join(weather, ["series_id", "ts"], "left").where(
-        F.col("us_aqi").isNotNull() | F.col("pm2_5").isNotNull()
-    )
+    weather = latest_landed(weather_rows.select("series_id", "ts", "seq", "pos", *WEATHER_ARRAYS)).drop("seq", "pos")
+    air = latest_landed(air_rows.drop("fetched_at").where(F.col("us_aqi").isNotNull() | F.col("pm2_5").isNotNull()))
+    joined = air.join(weather, ["series_id", "ts"], "left")
     us = F.coalesce(F.col("us_aqi"), aqi_from_pm25(F.col("pm2_5")).cast("double"))
     pm = F.coalesce(F.col("pm2_5"), pm25_from_aqi(F.col("us_aqi")))
     d = BACKFILL_DEFAULTS
@@ -44,7 +53,6 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
     values = joined.select(
         "series_id",
         "seq",
-        "pos",
         "ts",
         *location,
         _or_default(us, F.rint(us), d["aqi"]).cast("int").alias("aqi"),
@@ -59,11 +67,8 @@ def historical_backfill(air_rows: DataFrame, weather_rows: DataFrame, keep_seq:
         _or_default(F.col("surface_pressure"), round1(F.col("surface_pressure")), d["pressure"]).alias("pressure"),
         _or_default(F.col("wind_speed_10m"), round1(F.col("wind_speed_10m")), d["wind_speed"]).alias("wind_speed"),
     )
-    latest = values.groupBy("series_id", "ts").agg(
-        *[F.max_by(F.col(c), landing_order()).alias(c) for c in ["aqi", *MEASURES, *location]], F.max("seq").alias("seq")
-    )
     extra = (["seq"] + location) if keep_seq else []
-    return latest.select(
+    return values.select(
         "series_id", "ts", "aqi", *MEASURES, *calendar_columns(F.col("ts")), F.lit("open-meteo").alias("source"), *extra
     )
 
