@@ -23,6 +23,8 @@ def _readings_source(spark: SparkSession, data_dir: str) -> tuple[str, str | Non
 
 # Files per micro-batch: bounds the rows a batch can hold, not what comes out.
 FILES_PER_BATCH = 64
+# An ingest batch rewrites every date that it touches, so a backlog goes into few large batches.
+INGEST_BYTES_PER_BATCH = 16 * 2**30
 
 
 def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _readings_source(spark, data_dir)
     base = work_dir(spark, "hourly-ingest")
     store = HourlyStore(spark, f"{base}/store")
-    query = start_hourly_ingest(readings_stream(spark, folder, schema, glob, FILES_PER_BATCH), store, f"{base}/checkpoint")
+    query = start_hourly_ingest(readings_stream(spark, folder, schema, glob, bytes_per_batch=INGEST_BYTES_PER_BATCH), store, f"{base}/checkpoint")
     query.awaitTermination()
     return store.table()
 

@@ -3,7 +3,8 @@
 An upsert rewrites only the date partitions that received rows: it reads those partitions (static
 partition pruning on the list of touched dates, which is bounded by the days a batch spans), merges
 them with the batch per station and clock hour, stages the result in a fresh folder and then replaces the
-touched partitions with dynamic partition overwrite. The largest ``seq`` wins an hour, and of equal ones the
+touched partitions with dynamic partition overwrite. Rows are shuffled once, by date, for both the merge and the
+files. The largest ``seq`` wins an hour, and of equal ones the
 later write. That makes a replayed batch harmless, so an upsert can be retried after a failure. It assumes a
 single writer, and one sequence for all that is written to a store.
 """
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.operators.store_merge import last_write_per_hour, split_tagged, tag_missing, with_calendar
+from aerolens.operators.store_merge import split_tagged, tag_missing, with_calendar
 from aerolens.schema import MEASURES, STORE_COLUMNS
 from aerolens.session import work_dir, written
 from aerolens.sources.fs import exists, remove_own
@@ -43,6 +44,24 @@ STORE_SCHEMA = T.StructType(
 )
 _BASE = ["series_id", "seq", "ts", "aqi"] + MEASURES + ["latitude", "longitude"]
 
+# Tasks and files that the rows of one date may be spread over.
+SPREAD = 8
+
+
+def latest_by_date(rows: DataFrame, *order: Column, either: str | None = None) -> DataFrame:
+    """The first row by ``order`` of every station and clock hour, with the rows of a date side by side.
+
+    The column ``either`` is true where it is so for any row of the hour.
+    """
+    placed = rows.withColumns(
+        {"_date": F.to_date("ts"), "_part": F.pmod(F.xxhash64("series_id"), F.lit(SPREAD)), "_hour": F.date_trunc("hour", "ts")}
+    ).repartition("_date", "_part")
+    hour = Window.partitionBy("_date", "_part", "series_id", "_hour")
+    ranked = placed.withColumn("_rank", F.row_number().over(hour.orderBy(*order)))
+    if either:
+        ranked = ranked.withColumn(either, F.max(either).over(hour))
+    return ranked.where(F.col("_rank") == 1).select(*rows.columns)
+
 
 class HourlyStore:
     """Date-partitioned Parquet table with one row per station and clock hour."""
@@ -73,13 +92,15 @@ class HourlyStore:
         work = work_dir(self.spark, "store-upsert")
         staged = written(tag_missing(readings).select(*_BASE, "missing"), f"{work}/batch")
         valid, rejected = split_tagged(staged)
-        stamped = valid.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp"))
-        batch = written(last_write_per_hour(stamped, "ts"), f"{work}/hours")
-        dates = [r["date"] for r in batch.select(F.to_date("ts").alias("date")).distinct().collect()]
-        stats = {"received": staged.count(), "rejected": rejected.count(), "stored": batch.count(), "dates": len(dates)}
+        dates = [r["date"] for r in valid.select(F.to_date("ts").alias("date")).distinct().collect()]
+        stats = {"received": staged.count(), "rejected": rejected.count(), "stored": 0, "dates": len(dates)}
         if dates:
-            existing = self.read().where(F.col("date").isin(dates)).select(*batch.columns)
-            self._write(written(last_write_per_hour(existing.unionByName(batch), "inserted_at"), f"{work}/merged"))
+            batch = valid.select(*_BASE, F.lit(now).cast("timestamp").alias("inserted_at"), F.lit(True).alias("landed"))
+            existing = self.read().where(F.col("date").isin(dates)).withColumn("landed", F.lit(False)).select(*batch.columns)
+            latest = latest_by_date(existing.unionByName(batch), F.desc("seq"), F.desc("landed"), F.desc("ts"), either="landed")
+            merged = written(latest, f"{work}/merged")
+            stats["stored"] = merged.where("landed").count()
+            self._write(merged)
         quarantine = rejected.withColumn("batch_id", F.lit(batch_id)).withColumn(
             "rejected_at", F.lit(now).cast("timestamp")
         )
@@ -99,19 +120,28 @@ class HourlyStore:
         deleted = self.read().count()
         stamped = readings.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp"))
         work = work_dir(self.spark, "store-replace")
-        self._write(written(last_write_per_hour(stamped, "ts"), work), "static")
-        remove_own(self.spark, work)
+        latest = latest_by_date(stamped, F.desc("seq"), F.desc("ts"))
+        if exists(self.spark, self.path):  # what is stored goes only when its successor is complete
+            self._write(written(latest, work), "static")
+            remove_own(self.spark, work)
+        else:
+            self._write(latest, "static")
         return deleted
 
+    def copy(self, path: str) -> HourlyStore:
+        """A new store at ``path`` with the same rows."""
+        other = HourlyStore(self.spark, path)
+        other._write(self.read(), "static")
+        return other
+
     def changed_since(self, since: dt.datetime) -> DataFrame:
         """Rows written at ``since`` or later. Files of untouched dates are skipped by their statistics."""
         return self.read().where(F.col("inserted_at") >= F.lit(since).cast("timestamp"))
 
     def _write(self, rows: DataFrame, overwrite: str = "dynamic") -> None:
-        """Write whole date partitions; a date with many rows is spread over several tasks and files."""
+        """Write whole date partitions of rows that lie side by side by date."""
         (
             with_calendar(rows).select(*[f.name for f in STORE_SCHEMA.fields])
-            .hint("rebalance", F.col("date"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite)
             .partitionBy("date")

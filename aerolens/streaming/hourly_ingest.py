@@ -14,13 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolens.sources.store import HourlyStore
 
 
-def readings_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of readings files landing in ``folder`` (optionally only names matching ``glob``)."""
+def readings_stream(
+    spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of readings files landing in ``folder`` (optionally only names matching ``glob``).
+
+    A batch is bounded by its number of files or by their size.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(folder)
 
 

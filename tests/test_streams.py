@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolens.operators.store_merge import HOURLY_STORE_SQL
+from aerolens.plans.streams import stream_hourly_ingest
 from aerolens.sources.store import HourlyStore
 from aerolens.streaming.alert_monitor import ALERT_MONITOR_SQL, read_alert_log, start_alert_monitor
 from aerolens.streaming.hourly_ingest import readings_stream, start_hourly_ingest
@@ -60,6 +61,15 @@ def test_hourly_ingest_restart_and_replay_equal_batch(spark, odd, parts):
     assert rejects.count() > 0 and set(rejects.columns) >= {"series_id", "seq", "missing", "batch_id"}
 
 
+def test_a_backlog_of_small_files_rewrites_the_store_once(spark, odd, tmp_path, monkeypatch):
+    readings = spark.read.parquet(os.path.join(odd, "readings.parquet"))
+    readings.repartition(70).write.parquet(str(tmp_path / "readings.parquet"))
+    upserts, upsert = [], HourlyStore.upsert
+    monkeypatch.setattr(HourlyStore, "upsert", lambda *args, **kwargs: upserts.append(upsert(*args, **kwargs)) or upserts[-1])
+    assert_same(stream_hourly_ingest(spark, str(tmp_path)), HOURLY_STORE_SQL, odd, ["series_id", "ts"])
+    assert len(upserts) == 1
+
+
 def test_upsert_is_idempotent_and_rewrites_only_touched_dates(spark, odd):
     base = tempfile.mkdtemp(prefix="run-store-")
     store = HourlyStore(spark, os.path.join(base, "store"))
