@@ -54,21 +54,15 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def last_write_per_hour(valid: DataFrame, then_by: str | None = None) -> DataFrame:
+def last_write_per_hour(valid: DataFrame) -> DataFrame:
     """One row per station and clock hour: the row with the largest ``seq`` (its own ts and values).
 
     Each column is taken with its own ``max_by(col, seq)``: ``seq`` identifies the row (copies are
     identical), so all columns come from the same row, and fixed-width buffers keep the aggregate a
     hash aggregate with map-side partial merging (a single struct buffer would force a sort).
-
-    Where different rows may share a ``seq``, the timestamp ``then_by`` decides between them: both are packed
-    into one decimal, which a hash aggregate can hold too.
     """
-    order = F.col("seq")
-    if then_by:
-        order = order.cast("decimal(19,0)") * F.lit(10**17).cast("decimal(18,0)") + F.unix_micros(then_by).cast("decimal(17,0)")
     payload = [c for c in valid.columns if c != "series_id"]
-    aggs = [F.max("seq").alias("seq") if c == "seq" else F.max_by(F.col(c), order).alias(c) for c in payload]
+    aggs = [F.max("seq").alias("seq") if c == "seq" else F.max_by(F.col(c), F.col("seq")).alias(c) for c in payload]
     return valid.groupBy("series_id", F.date_trunc("hour", "ts").alias("_hour")).agg(*aggs).drop("_hour")
 
 

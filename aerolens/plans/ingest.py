@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from aerolens.operators.backfill import HISTORICAL_BACKFILL_SQL, historical_backfill
 from aerolens.operators.fallback import source_fallback
 from aerolens.operators.outages import fillers, outages, place_in_outages
-from aerolens.operators.store_merge import STORE_CTE, hourly_store_merge, last_write_per_hour, split_valid
+from aerolens.operators.store_merge import STORE_CTE, hourly_store_merge, split_valid
 from aerolens.schema import REQUIRED
 from aerolens.session import saved, use_utc, work_dir
 from aerolens.sources import payloads as PL
-from aerolens.sources.store import HourlyStore
+from aerolens.sources.store import HourlyStore, latest_by_date
 from aerolens.sources.tables import read_table
 
 BACKFILL_MODES = ("replace", "merge")
@@ -78,7 +78,7 @@ def load_archive(records: DataFrame, store: HourlyStore, mode: str, dry_run: boo
     elif not dry_run:
         # A backfill is newer than all that is stored and older than any reading that lands after it. So its hours
         # take the largest stored seq: of equal ones the later write wins.
-        store.upsert(last_write_per_hour(valid, "ts").withColumn("seq", F.lit(before["seq"])))
+        store.upsert(latest_by_date(valid, F.desc("seq"), F.desc("ts")).withColumn("seq", F.lit(before["seq"])))
     return {
         "mode": mode,
         "dry_run": dry_run,
@@ -102,12 +102,11 @@ def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Every run starts from the store of all readings.
     """
     records, _unread = archive_readings(spark, data_dir)
-    start = saved(hourly_store_merge(read_table(spark, data_dir, "readings")), "backfill-start")
     base = work_dir(spark, "backfill-counts")
+    start = HourlyStore(spark, f"{base}/start")
+    start.replace(hourly_store_merge(read_table(spark, data_dir, "readings")))
     runs = []
-    for mode in BACKFILL_MODES:
-        store = HourlyStore(spark, f"{base}/{mode}")
-        store.replace(start)
+    for store, mode in zip((start.copy(f"{base}/copy"), start), BACKFILL_MODES, strict=True):
         runs += [load_archive(records, store, mode, dry_run) for dry_run in (True, False)]
     columns = "mode string, dry_run boolean, records long, deleted long, stored long, failed long, rows_after long"
     return spark.createDataFrame(runs, columns)

@@ -73,6 +73,16 @@ def test_a_backfill_beats_stored_rows_and_loses_to_later_readings(spark):
     assert stored() == [5]
 
 
+def test_a_copied_store_has_the_same_rows_and_changes_alone(spark):
+    folder = tempfile.mkdtemp(prefix="run-copy-")
+    store = HourlyStore(spark, folder + "/store")
+    store.upsert(_reading(spark, 1, 10, 1))
+    copy = store.copy(folder + "/copy")
+    assert copy.read().collect() == store.read().collect()
+    copy.upsert(_reading(spark, 2, 20, 2))
+    assert [s.table().first()["aqi"] for s in (store, copy)] == [1, 2]
+
+
 def test_gap_repair_fills_each_outage_once_and_keeps_measured_hours(spark, odd):
     store = HourlyStore(spark, tempfile.mkdtemp(prefix="run-gaps-") + "/store")
     store.replace(hourly_store_merge(read_table(spark, odd, "readings")))
