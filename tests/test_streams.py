@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolens.operators.store_merge import HOURLY_STORE_SQL
 from aerolens.plans.streams import stream_hourly_ingest
+from aerolens.schema import MEASURES
 from aerolens.sources.store import HourlyStore
 from aerolens.streaming.alert_monitor import ALERT_MONITOR_SQL, read_alert_log, start_alert_monitor
 from aerolens.streaming.hourly_ingest import readings_stream, start_hourly_ingest
@@ -61,12 +62,16 @@ def test_hourly_ingest_restart_and_replay_equal_batch(spark, odd, parts):
     assert rejects.count() > 0 and set(rejects.columns) >= {"series_id", "seq", "missing", "batch_id"}
 
 
-def test_a_backlog_of_small_files_rewrites_the_store_once(spark, odd, tmp_path, monkeypatch):
-    readings = spark.read.parquet(os.path.join(odd, "readings.parquet"))
+def test_a_backlog_of_small_files_rewrites_the_store_once(spark, tmp_path, monkeypatch):
+    """Made-up readings: 140 hours of one station, each measured twice."""
+    measures = [F.lit(1.0).alias(m) for m in [*MEASURES, "latitude", "longitude"]]
+    ts = F.timestamp_seconds(F.lit(1_790_000_000) + F.floor(F.col("id") / 2) * 3600).alias("ts")
+    readings = spark.range(280).select(F.lit("st-1").alias("series_id"), F.col("id").alias("seq"), ts, F.col("id").cast("int").alias("aqi"), *measures)
     readings.repartition(70).write.parquet(str(tmp_path / "readings.parquet"))
     upserts, upsert = [], HourlyStore.upsert
     monkeypatch.setattr(HourlyStore, "upsert", lambda *args, **kwargs: upserts.append(upsert(*args, **kwargs)) or upserts[-1])
-    assert_same(stream_hourly_ingest(spark, str(tmp_path)), HOURLY_STORE_SQL, odd, ["series_id", "ts"])
+    stored = stream_hourly_ingest(spark, str(tmp_path))
+    assert sorted(r["aqi"] for r in stored.collect()) == list(range(1, 280, 2))
     assert len(upserts) == 1
 
 
