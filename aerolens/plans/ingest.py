@@ -115,14 +115,14 @@ def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_gaps(store: HourlyStore, archive: DataFrame) -> DataFrame:
     """Fill the store's outages from archive readings and report each outage; measured hours stay as they are.
 
-    Only archive readings that are complete enough for the store count. Running it again fills nothing.
+    Only archive readings that are complete enough for the store count. They are read twice, so ``archive`` should be
+    a saved table. Running it again fills nothing.
     """
-    valid, _rejected = split_valid(archive)
-    usable = saved(valid, "gap-archive")
+    usable, _rejected = split_valid(archive)
     placed = saved(place_in_outages(store.read(), usable), "gap-hours")
     # Readings that land later have a larger seq, so they replace the filled hours.
     latest = store.read().agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
-    store.upsert(fillers(placed, usable).withColumn("seq", F.lit(latest)))
+    store.add(fillers(placed, usable).withColumn("seq", F.lit(latest)))
     return outages(placed)
 
 
@@ -130,7 +130,8 @@ def gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in the store of all readings, each with what the archive could fill."""
     records, _unread = archive_readings(spark, data_dir)
     store = HourlyStore(spark, work_dir(spark, "gap-repair"))
-    store.replace(hourly_store_merge(read_table(spark, data_dir, "readings")))
+    measured, _rejected = split_valid(read_table(spark, data_dir, "readings"))
+    store.replace(measured)  # which keeps the last write of every hour
     return repair_gaps(store, records)
 
 

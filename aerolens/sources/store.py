@@ -128,6 +128,12 @@ class HourlyStore:
             self._write(latest, "static")
         return deleted
 
+    def add(self, readings: DataFrame, now: dt.datetime | None = None) -> None:
+        """Add valid readings of hours that aren't stored yet, one per hour; stored rows are neither read nor rewritten."""
+        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamped = readings.select(*_BASE).withColumn("inserted_at", F.lit(now).cast("timestamp"))
+        self._write(latest_by_date(stamped, F.desc("seq"), F.desc("ts")), mode="append")
+
     def copy(self, path: str) -> HourlyStore:
         """A new store at ``path`` with the same rows."""
         other = HourlyStore(self.spark, path)
@@ -138,11 +144,11 @@ class HourlyStore:
         """Rows written at ``since`` or later. Files of untouched dates are skipped by their statistics."""
         return self.read().where(F.col("inserted_at") >= F.lit(since).cast("timestamp"))
 
-    def _write(self, rows: DataFrame, overwrite: str = "dynamic") -> None:
+    def _write(self, rows: DataFrame, overwrite: str = "dynamic", mode: str = "overwrite") -> None:
         """Write whole date partitions of rows that lie side by side by date."""
         (
             with_calendar(rows).select(*[f.name for f in STORE_SCHEMA.fields])
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", overwrite)
             .partitionBy("date")
             .parquet(self.path)

@@ -95,6 +95,21 @@ def test_gap_repair_fills_each_outage_once_and_keeps_measured_hours(spark, odd):
     assert tuple(ingest.repair_gaps(store, archive).agg(*sums).first()) == (first[2], 0, first[2])
 
 
+def test_gap_repair_adds_files_and_rewrites_none(spark):
+    """Made-up readings: an hour is missing between two stored ones, and the archive has it twice."""
+    store = HourlyStore(spark, tempfile.mkdtemp(prefix="run-added-") + "/store")
+
+    def shifted(row, hours):
+        return row.withColumn("ts", F.col("ts") + F.expr(f"INTERVAL {hours} HOURS"))
+
+    store.replace(_reading(spark, 1, 10, 1).unionByName(shifted(_reading(spark, 2, 10, 2), 2)))
+    before = set(store.read().inputFiles())
+    archive = shifted(_reading(spark, 9, 0, 3).unionByName(_reading(spark, 8, 30, 4)), 1).unionByName(_reading(spark, 9, 0, 5))
+    assert [r["filled"] for r in ingest.repair_gaps(store, archive).collect()] == [1]
+    assert before < set(store.read().inputFiles())
+    assert [r["aqi"] for r in store.table().orderBy("ts").collect()] == [1, 4, 2]
+
+
 def test_a_later_station_feed_beats_current_conditions(spark, tmp_path):
     """Made-up responses: the feed's own numbers are lower, though it was polled later."""
     poll = dt.datetime(2026, 10, 1, 5, 10)
